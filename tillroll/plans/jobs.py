@@ -164,7 +164,7 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_order_lines(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     lines = _star(spark, root).clean_order_lines().drop("processed_time")
-    return preview(lines, n, [F.col("order_id").asc(), F.col("item_seq").asc_nulls_last()])
+    return preview(lines, n, [F.col("order_id").asc_nulls_last(), F.col("item_seq").asc_nulls_last()])
 
 
 def customers_with_null_id(spark: SparkSession, root: str) -> DataFrame:
