@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import model, profile, reports
+from tillroll.operators import approx, graph, learn, model, profile, reports
 from tillroll.operators.clean import split_valid_lines
 from tillroll.operators.tables import null_rows, preview
-from tillroll.plans.star import StarSchema
+from tillroll.plans.star import StarSchema, counts_frame
 from tillroll.sources.feeds import Feeds, feed_table_path
 from tillroll.sources.schemas import FEED_SCHEMAS
 from tillroll.functions import columns as C
@@ -324,3 +324,73 @@ def brand_share_in_category(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_products_per_category(_view(spark, root), 3)
+
+
+# -- approximate and sampled views ------------------------------------------------------------
+def approx_daily_unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_unique_customers(_fact(spark, root))
+
+
+def approx_distinct_per_column(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_per_column(Feeds(spark, root).order_lines)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_fact(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.top_products_by_lines(_fact(spark, root), 20)
+
+
+def stratified_line_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approx.stratified_line_sample(_fact(spark, root), default=0.01, seed=7)
+
+
+# -- graphs and learning ----------------------------------------------------------------------
+def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return graph.product_pair_counts(_fact(spark, root), 5)
+
+
+def product_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    return graph.association_rules(_fact(spark, root), 5, 0.05)
+
+
+def product_copurchase_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.co_purchase_rank(_fact(spark, root))
+
+
+def link_customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    return graph.connected_identities(_star(spark, root).clean_customers())
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    features = learn.rfm_features(reports.customer_rfm(_fact(spark, root)))
+    return learn.kmeans_segments(features, 4)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return learn.recommend_products(_fact(spark, root), 10)
+
+
+def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return learn.forecast_daily_units(_view(spark, root), horizon=14)
+
+
+# -- KPI publication --------------------------------------------------------------------------
+def refresh_kpi_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the seven KPI reports as gold tables from the stored gold fact and customers."""
+    star = _star(spark, root)
+    fact = star.write_gold("build_fact_orders")
+    customers = star.write_gold("build_dim_customers")
+    built = {
+        "gross_sales": reports.gross_sales(fact),
+        "net_sales": reports.net_sales(fact),
+        "revenue_analysis": reports.revenue_analysis(fact),
+        "discount_analysis": reports.discount_analysis(fact),
+        "coupon_utilization": reports.coupon_utilization(fact),
+        "product_performance": reports.product_performance(fact, 10),
+        "customer_insights": reports.customer_insights(fact, customers),
+    }
+    written = [([name], star.layers.overwrite(df, "gold", f"kpi_{name}")) for name, df in built.items()]
+    return counts_frame(spark, written, ["name"])
