@@ -7,6 +7,8 @@ time and picks a broadcast, a shuffled hash or a sort-merge join, splitting skew
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,8 +119,11 @@ def join_rates(items: DataFrame, rates: DataFrame, currency_col: str = "unit_pri
     )
 
 
-def fact_orders(items: DataFrame, rates: DataFrame | None = None) -> DataFrame:
-    """Order fact: per-line gross, discount, net and rupee amounts, date key and coupon flag."""
+def fact_orders(items: DataFrame, rates: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Order fact: per-line gross, discount, net and rupee amounts, date key and coupon flag.
+
+    `keep` names extra input columns carried through after the fact columns.
+    """
     rates = rates if rates is not None else rates_frame(items.sparkSession)
     measured = items.withColumns(
         {
@@ -154,6 +159,7 @@ def fact_orders(items: DataFrame, rates: DataFrame | None = None) -> DataFrame:
         "tax_amount",
         F.col("_net").alias("net_amount"),
         C.convert_amount("_net", "rate").alias("net_amount_inr"),
+        *keep,
     )
 
 

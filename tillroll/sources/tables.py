@@ -14,7 +14,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,14 +172,19 @@ class Layers:
         layer: str,
         name: str,
         keys: Sequence[str],
+        prefer: Sequence[Column] = (),
         buckets: int = 64,
     ) -> DataFrame:
         """Upsert `updates` (one row per key) into a table keyed by `keys`, NULL equal to NULL.
 
+        For a key both stored and incoming, the row first under `prefer` wins, and the incoming
+        row wins ties; with no `prefer`, incoming rows always replace stored ones. Stored keys
+        absent from `updates` stay, so merging the same rows again changes nothing.
+
         The table is partitioned by a hash bucket of the key, so a merge rewrites only the buckets
-        its keys touch: those buckets are read, stripped of the updated keys, unioned with the
-        updates, checkpointed and written back with dynamic partition overwrite. Stored keys absent
-        from `updates` stay. Merging the same rows again changes nothing.
+        its keys touch: those buckets are read, merged with the updates, checkpointed (cutting
+        the lineage to the files about to be replaced) and written back with dynamic partition
+        overwrite.
         """
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
         staged = updates.withColumn(BUCKET_COL, bucket)
@@ -188,10 +193,13 @@ class Layers:
             return self.read(layer, name)
         stored = self.spark.table(f"{layer}.{name}")
         touched = staged.select(BUCKET_COL).distinct()
-        old = stored.join(touched, BUCKET_COL, "left_semi")
-        cond = [old[k].eqNullSafe(staged[k]) for k in keys]
-        kept = old.join(staged.select(*keys), cond, "left_anti")
-        merged = cut_lineage(kept.unionByName(staged.select(*stored.columns)))
+        old = stored.join(touched, BUCKET_COL, "left_semi").withColumn("_src", F.lit(1))
+        new = staged.select(*stored.columns).withColumn("_src", F.lit(0))
+        both = old.unionByName(new)
+        order = [*prefer, F.col("_src").asc()]
+        w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
+        merged = both.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank", "_src")
+        merged = cut_lineage(merged)
         (
             merged.write.mode("overwrite")
             .format(self.fmt)
