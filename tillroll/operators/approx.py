@@ -1,7 +1,8 @@
 """Approximate and sampled views of the order fact that stay cheap at full scale.
 
-Distinct counts use HyperLogLog++ sketches merged across tasks; quantiles use Spark's
-Greenwald-Khanna summaries. Heavy hitters are counted exactly, because a grouped count with
+Distinct counts use Apache DataSketches HLL sketches, merged across tasks: they count exactly
+while a group is small (list and set modes) and switch to a fixed-size HLL array (about 0.8%
+relative error at lg_k 14) as it grows. Quantiles use Spark's Greenwald-Khanna summaries. Heavy hitters are counted exactly, because a grouped count with
 map-side combining already costs one pass and a shuffle of one row per product and task.
 Sampling hashes each line's key with the seed, so the kept rows do not depend on partitioning.
 """
@@ -13,21 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches (about 1%).
-DISTINCT_RSD = 0.01
+# Log2 of the HLL sketch's register count: 2^14 registers, about 0.8% relative error.
+SKETCH_LG_K = 14
 # Accuracy of percentile summaries: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_unique_customers(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(c: Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Aggregate: estimated number of distinct non-NULL values of a text column.
+
+    Values get a one-character prefix before sketching, because the sketch skips empty text;
+    the prefix keeps distinct values distinct and NULL stays NULL.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("~"), c), lg_k)).cast("bigint")
+
+
+def approx_daily_unique_customers(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct buying customers per transaction date."""
     rows = fact.filter(F.col("transaction_date").isNotNull() & F.col("customer_id").isNotNull())
     return rows.groupBy(F.col("transaction_date").alias("day")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers")
+        distinct_estimate(F.col("customer_id"), lg_k).alias("approx_customers")
     )
 
 
-def approx_distinct_per_column(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_per_column(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct non-NULL values of every column, in one pass over the table.
 
     Rows are fanned out to (column, value-as-text) pairs and one sketch per column is built with
@@ -37,7 +47,7 @@ def approx_distinct_per_column(df: DataFrame, rsd: float = DISTINCT_RSD) -> Data
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
     )
     stacked = df.select(F.inline(pairs))
-    return stacked.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    return stacked.groupBy("column_name").agg(distinct_estimate(F.col("value"), lg_k).alias("approx_distinct"))
 
 
 def approx_order_value_quantiles(

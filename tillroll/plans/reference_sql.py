@@ -558,6 +558,31 @@ TOP_PRODUCTS_PER_CATEGORY_SQL = f"""WITH {VIEW_CTE},
       AS INTEGER) AS rank FROM a)
   SELECT category_code, rank, product_id, revenue_inr, units FROM r WHERE rank <= 3"""
 
+# -- co-purchase ----------------------------------------------------------------------------
+_ORDER_PRODUCTS = """op AS (
+    SELECT DISTINCT transaction_id, product_id FROM fact
+    WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL),
+  pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+    FROM op a JOIN op b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+    GROUP BY 1, 2 HAVING count(*) >= 5)"""
+
+PRODUCT_PAIR_COUNTS_SQL = f"WITH {FACT_CTE}, {_ORDER_PRODUCTS} SELECT * FROM pairs"
+
+PRODUCT_ASSOCIATION_RULES_SQL = f"""WITH {FACT_CTE}, {_ORDER_PRODUCTS},
+  n AS (SELECT product_id, count(*) AS n FROM op GROUP BY 1),
+  m AS (SELECT count(DISTINCT transaction_id) AS m FROM fact),
+  rules AS (SELECT product_a AS ante, product_b AS cons, orders FROM pairs
+    UNION ALL SELECT product_b, product_a, orders FROM pairs)
+  SELECT ante AS antecedent, cons AS consequent, orders AS pair_orders, orders::DOUBLE / na.n AS confidence,
+    (orders::DOUBLE / na.n) / (nc.n::DOUBLE / m.m) AS lift
+  FROM rules JOIN n na ON na.product_id = ante JOIN n nc ON nc.product_id = cons CROSS JOIN m
+  WHERE orders::DOUBLE / na.n >= 0.05"""
+
+APPROX_TOP_PRODUCTS_SQL = f"""WITH {FACT_CTE}
+  SELECT product_id, count(*) AS approx_lines FROM fact WHERE product_id IS NOT NULL
+  GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_brands": CLEAN_BRANDS_SQL,
     "clean_categories": CLEAN_CATEGORIES_SQL,
@@ -613,4 +638,7 @@ REFERENCE_SQL: dict[str, str] = {
     "weekend_revenue_share": WEEKEND_REVENUE_SHARE_SQL,
     "brand_share_in_category": BRAND_SHARE_IN_CATEGORY_SQL,
     "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "product_pair_counts": PRODUCT_PAIR_COUNTS_SQL,
+    "product_association_rules": PRODUCT_ASSOCIATION_RULES_SQL,
+    "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
 }
