@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from tillroll.sources.schemas import ORDER_LINE_COLUMNS, ORDER_LINES
 
 # CSV dialect of landing files: quoted text with doubled quotes, an unquoted empty field is NULL
-# and a quoted empty field is empty text; surrounding spaces are data.
+# and a quoted empty field is empty text; surrounding spaces are data. The parser reports an
+# unquoted empty field as `nullValue`, so a marker that never occurs as data keeps the two apart.
 LANDING_CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
