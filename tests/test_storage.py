@@ -111,3 +111,19 @@ def test_incremental_ingest_loads_each_file_once(spark, scratch):
     got = {r.landing_file: r.row_count for r in out.collect()}
     assert got == {"landing/a.csv": 3, "landing/b.csv": 1, "landing/c.csv": 2}
     assert landing.read_loaded(spark, bronze).count() == 6
+
+
+def test_replace_fact_dates_empties_dates_without_new_rows(spark, layers):
+    from tillroll.operators import merge, model
+
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    cols = ", ".join(
+        f"{c} {'date' if c == 'transaction_date' else 'string'}" for c in model.FACT_COLUMNS
+    )
+    def fact_row(d, tid):
+        return tuple(d if c == "transaction_date" else (tid if c == "transaction_id" else None) for c in model.FACT_COLUMNS)
+    stored = spark.createDataFrame([fact_row(d1, "a"), fact_row(d2, "b")], cols)
+    layers.overwrite(stored, "gold", "backfill_t", ["transaction_date"])
+    fresh = spark.createDataFrame([fact_row(d1, "a2")], cols)
+    out = merge.replace_fact_dates(layers, fresh, [d1, d2], "gold", "backfill_t")
+    assert sorted(r.transaction_id for r in out.collect()) == ["a2"]

@@ -73,9 +73,14 @@ def replace_fact_dates(
     """Recompute the stored fact for chosen transaction dates, replacing only those partitions.
 
     The stored fact is partitioned by transaction_date; rows of other dates (and of a NULL date)
-    are not rewritten.
+    are not rewritten. A chosen date left without rows after recomputing is emptied.
     """
     chosen = sorted(set(dates))
     fresh = fact.filter(F.col("transaction_date").isin(chosen))
     layers.replace_partitions(fresh, layer, name, ["transaction_date"])
+    # At most len(chosen) values come back to the driver.
+    present = {r[0] for r in fresh.select("transaction_date").distinct().collect()}
+    gone = [d for d in chosen if d not in present]
+    if gone:
+        layers.clear_partitions(layer, name, "transaction_date", [d.isoformat() for d in gone])
     return layers.read(layer, name).select(*model.FACT_COLUMNS)

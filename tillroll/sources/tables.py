@@ -166,6 +166,20 @@ class Layers:
         self.spark.catalog.refreshTable(f"{layer}.{name}")
         return self.read(layer, name)
 
+    def clear_partitions(self, layer: str, name: str, column: str, values: Sequence) -> None:
+        """Empty the given partitions of a table partitioned by `column` (static overwrite)."""
+        stored = self.spark.table(f"{layer}.{name}")
+        data_cols = [c for c in stored.columns if c != column]
+        empty = self.spark.createDataFrame([], stored.select(*data_cols).schema)
+        view = scratch_name("_empty")
+        empty.createOrReplaceTempView(view)
+        for value in values:
+            spec = f"{column} = '{value}'"
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {layer}.{name} PARTITION ({spec}) SELECT {', '.join(data_cols)} FROM {view}"
+            )
+        self.spark.catalog.dropTempView(view)
+
     def merge_by_key(
         self,
         updates: DataFrame,
