@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import clean, model
@@ -42,13 +42,27 @@ def order_line_updates(raw_batch: DataFrame) -> DataFrame:
     return clean.typed_order_lines(survivors.drop("_seq"))
 
 
+# Orders per merge bucket: order ids rise with order time, so new lines land in the newest buckets.
+ORDERS_PER_BUCKET = 100_000
+
+
+def order_bucket(order_col: str = "order_id", per_bucket: int = ORDERS_PER_BUCKET) -> Column:
+    """Range bucket of a numeric order id; other ids go to one of 64 negative hash buckets."""
+    numeric = F.col(order_col).try_cast("decimal(38,0)")
+    by_range = F.floor(numeric / F.lit(per_bucket)).try_cast("long")
+    by_hash = -1 - F.pmod(F.xxhash64(F.col(order_col)), F.lit(64))
+    return F.coalesce(by_range, by_hash)
+
+
 def merge_order_lines(layers: Layers, raw_batch: DataFrame, layer: str, name: str) -> DataFrame:
     """Merge a batch of landing-file rows into the silver order table keyed by (order_id, item_seq).
 
     A stored line is replaced only by a version from a newer file, so merging files in arrival
     order gives the latest version, and merging a file again changes nothing.
     """
-    return layers.merge_by_key(order_line_updates(raw_batch), layer, name, ["order_id", "item_seq"], newest_delivery())
+    return layers.merge_by_key(
+        order_line_updates(raw_batch), layer, name, ["order_id", "item_seq"], newest_delivery(), bucket=order_bucket()
+    )
 
 
 def merge_fact_orders(
@@ -64,7 +78,7 @@ def merge_fact_orders(
         "left_semi",
     )
     facts = model.fact_orders(current)
-    return layers.merge_by_key(facts, *gold, ["transaction_id", "seq_no"])
+    return layers.merge_by_key(facts, *gold, ["transaction_id", "seq_no"], bucket=order_bucket("transaction_id"))
 
 
 def replace_fact_dates(

@@ -104,16 +104,23 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
 
 
 def landing_file_quality(raw: DataFrame) -> DataFrame:
-    """Per landing file: arrival time, rows, distinct rows and rows failing validation alone."""
-    typed = typed_order_lines(raw.withColumn("_row", raw_row()), keep=["_row"])
+    """Per landing file: arrival time, rows, distinct rows and rows failing validation alone.
+
+    Rows are first grouped by file and all 13 delivered columns (map-side combined), so each
+    distinct row is typed and validated once; the second grouping per file is small.
+    """
+    per_row = raw.groupBy("landing_file", *ORDER_LINE_COLUMNS).agg(
+        _count().alias("_n"), F.min("landed_at").alias("landed_at")
+    )
+    typed = typed_order_lines(per_row, keep=["_n"])
     return (
         typed.withColumn("_fails", F.size(failed_rules()) > 0)
         .groupBy("landing_file")
         .agg(
             F.min("landed_at").alias("landed_at"),
-            _count().alias("row_count"),
-            F.countDistinct("_row").alias("distinct_rows"),
-            F.count_if("_fails").alias("failing_rows"),
+            F.sum("_n").alias("row_count"),
+            _count().alias("distinct_rows"),
+            F.sum(F.when(F.col("_fails"), F.col("_n")).otherwise(0)).alias("failing_rows"),
         )
     )
 

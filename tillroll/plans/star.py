@@ -7,6 +7,7 @@ Dimension and fact chains are independent until the reporting view joins them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,25 +56,31 @@ class StarSchema:
         self.feeds = Feeds(spark, root)
         self.layers = layers or Layers(spark)
         self.run_time = run_time
+        # Silver frames read back from stored tables once they are written (see `refresh`).
+        self._stored_silver: dict[str, DataFrame] = {}
 
     # -- silver frames ---------------------------------------------------------------------
+    def _silver(self, job: str, build: Callable[[], DataFrame]) -> DataFrame:
+        stored = self._stored_silver.get(job)
+        return stored if stored is not None else build()
+
     def clean_brands(self) -> DataFrame:
-        return clean.clean_brands(self.feeds.brands)
+        return self._silver("clean_brands", lambda: clean.clean_brands(self.feeds.brands))
 
     def clean_categories(self) -> DataFrame:
-        return clean.clean_categories(self.feeds.categories)
+        return self._silver("clean_categories", lambda: clean.clean_categories(self.feeds.categories))
 
     def clean_products(self) -> DataFrame:
-        return clean.clean_products(self.feeds.products)
+        return self._silver("clean_products", lambda: clean.clean_products(self.feeds.products))
 
     def clean_customers(self) -> DataFrame:
-        return clean.clean_customers(self.feeds.customers)
+        return self._silver("clean_customers", lambda: clean.clean_customers(self.feeds.customers))
 
     def clean_calendar(self) -> DataFrame:
-        return clean.clean_calendar(self.feeds.calendar)
+        return self._silver("clean_calendar", lambda: clean.clean_calendar(self.feeds.calendar))
 
     def clean_order_lines(self) -> DataFrame:
-        return clean.clean_order_lines(self.feeds.order_lines, self.run_time)
+        return self._silver("clean_order_lines", lambda: clean.clean_order_lines(self.feeds.order_lines, self.run_time))
 
     # -- gold frames -----------------------------------------------------------------------
     def dim_products(self) -> DataFrame:
@@ -153,7 +160,10 @@ class StarSchema:
         for table in ("brands", "category", "products", "customers", "date", "order_items"):
             written.append((["bronze", table], self.layers.read("bronze", table)))
         for job, table in SILVER_TABLES.items():
-            written.append((["silver", table], self.write_silver(job)))
+            stored = self.write_silver(job)
+            written.append((["silver", table], stored))
+            # Gold reads the stored silver rows instead of cleaning the feeds again.
+            self._stored_silver[job] = stored
         for job, table in GOLD_TABLES.items():
             written.append((["gold", table], self.write_gold(job)))
         written.append((["gold", VIEW_NAME], self.publish_view()))

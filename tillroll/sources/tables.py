@@ -188,6 +188,7 @@ class Layers:
         keys: Sequence[str],
         prefer: Sequence[Column] = (),
         buckets: int = 64,
+        bucket: Column | None = None,
     ) -> DataFrame:
         """Upsert `updates` (one row per key) into a table keyed by `keys`, NULL equal to NULL.
 
@@ -195,13 +196,16 @@ class Layers:
         row wins ties; with no `prefer`, incoming rows always replace stored ones. Stored keys
         absent from `updates` stay, so merging the same rows again changes nothing.
 
-        The table is partitioned by a hash bucket of the key, so a merge rewrites only the buckets
-        its keys touch: those buckets are read, merged with the updates, checkpointed (cutting
-        the lineage to the files about to be replaced) and written back with dynamic partition
-        overwrite.
+        The table is partitioned by a bucket of the key, so a merge rewrites only the buckets its
+        keys touch: those buckets are read, merged with the updates, checkpointed (cutting the
+        lineage to the files about to be replaced) and written back with dynamic partition
+        overwrite. By default the bucket is a hash of the key into `buckets` parts; a caller whose
+        keys arrive in order (rising ids) passes a range `bucket` expression of the key instead,
+        so that a batch of new keys touches only the newest buckets.
         """
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-        staged = updates.withColumn(BUCKET_COL, bucket)
+        if bucket is None:
+            bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+        staged = updates.withColumn(BUCKET_COL, bucket.cast("long"))
         if not self.exists(layer, name):
             self.overwrite(staged, layer, name, [BUCKET_COL])
             return self.read(layer, name)
