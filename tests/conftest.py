@@ -10,8 +10,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tillroll.session import local_session  # noqa: E402
-
 
 def data_dir(name: str) -> str:
     """A folder of feed tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
@@ -29,6 +27,8 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch):
+    from tillroll.session import local_session
+
     session = local_session(
         "local[4]", 4, warehouse=os.path.join(scratch, "warehouse"), checkpoint=os.path.join(scratch, "checkpoints")
     )
