@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import clean, model
-from tillroll.sources.feeds import Feeds, feed_table_path, with_lineage
+from tillroll.sources.feeds import Feeds, with_lineage
 from tillroll.sources.schemas import DIMENSION_FEEDS, FEED_TABLES, ORDER_LINE_COLUMNS
 from tillroll.sources.tables import Layers
 
@@ -50,10 +50,17 @@ def counts_frame(spark: SparkSession, frames: list[tuple[list[str], DataFrame]],
 class StarSchema:
     """Pipeline over the six raw feeds stored under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str, layers: Layers | None = None, run_time: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layers: Layers | None = None,
+        run_time: Column | None = None,
+        csv: bool = False,
+    ):
         self.spark = spark
         self.root = root
-        self.feeds = Feeds(spark, root)
+        self.feeds = Feeds(spark, root, csv)
         self.layers = layers or Layers(spark)
         self.run_time = run_time
         # Silver frames read back from stored tables once they are written (see `refresh`).
@@ -102,9 +109,8 @@ class StarSchema:
     def ingest_dimension_feeds(self) -> DataFrame:
         """Load the five dimension feeds unchanged into bronze, with lineage; return row counts."""
         frames = []
-        for table, schema in DIMENSION_FEEDS.items():
-            path = feed_table_path(self.root, FEED_TABLES[table])
-            raw = self.spark.read.schema(schema).parquet(path)
+        for table in DIMENSION_FEEDS:
+            raw = self.feeds.by_name(FEED_TABLES[table])
             stored = self.layers.overwrite_evolving(with_lineage(raw, "_source_file", "ingested_at"), "bronze", table)
             frames.append(([table], stored))
         return counts_frame(self.spark, frames, ["table_name"])

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources.landing import LANDING_CSV_OPTIONS, read_landing_files
 from tillroll.sources.schemas import FEED_SCHEMAS, ORDER_LINES
 
 
@@ -23,16 +24,10 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """Read a header CSV under an explicit schema.
 
     PERMISSIVE mode: a value that does not fit its type becomes NULL instead of failing the load,
-    short rows are padded with NULLs, and surrounding spaces are kept.
+    short rows are padded with NULLs, and surrounding spaces are kept. An unquoted empty field is
+    NULL and a quoted one is empty text.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**LANDING_CSV_OPTIONS).csv(path)
 
 
 def read_landing(spark: SparkSession, pattern: str, schema: T.StructType = ORDER_LINES) -> DataFrame:
@@ -63,14 +58,34 @@ def read_feed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Feeds:
-    """The six raw feeds of one data root, read lazily on first use."""
+    """The six raw feeds of one data root, read lazily on first use.
 
-    def __init__(self, spark: SparkSession, root: str):
+    By default the feeds are stored tables (`<root>/<name>.parquet`). With `csv=True` they are
+    delivered files: `<root>/<feed>/<feed>.csv` for each dimension and the landing folder
+    `<root>/order_items/landing/` for order lines, whose lineage comes from the files.
+    """
+
+    # Delivery folder and file stem of each dimension feed.
+    CSV_FEEDS = {
+        "brand_feed": "brands",
+        "category_feed": "category",
+        "calendar_feed": "date",
+        "product_feed": "products",
+        "customer_feed": "customers",
+    }
+
+    def __init__(self, spark: SparkSession, root: str, csv: bool = False):
         self.spark = spark
         self.root = root
+        self.csv = csv
 
     def _read(self, name: str) -> DataFrame:
-        return read_feed_table(self.spark, self.root, name)
+        if not self.csv:
+            return read_feed_table(self.spark, self.root, name)
+        if name == "order_lines":
+            return read_landing_files(self.spark, os.path.join(self.root, "order_items", "landing"))
+        stem = self.CSV_FEEDS[name]
+        return read_feed(self.spark, os.path.join(self.root, stem, f"{stem}.csv"), FEED_SCHEMAS[name])
 
     @property
     def brands(self) -> DataFrame:
