@@ -42,16 +42,22 @@ def ascending_nulls_last(columns: Sequence[str | Column]) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in columns]
 
 
-def dedupe(df: DataFrame, keys: Sequence[str | Column], prefer: Sequence[Column]) -> DataFrame:
+def dedupe(
+    df: DataFrame, keys: Sequence[str | Column], prefer: Sequence[Column], pre_shuffle_limit: bool = False
+) -> DataFrame:
     """One row per key, NULL keys grouping together; the first row under `prefer` survives.
 
     `prefer` must make the choice total (end it with every column) so the survivor does not depend
-    on partitioning. Spark plans `row_number() == 1` with a per-partition group limit before the
-    shuffle, so each task ships at most one candidate per key.
+    on partitioning. The data is shuffled once on the key and sorted within each key; the first
+    row is the one with no predecessor. With `pre_shuffle_limit`, `row_number() == 1` is used
+    instead, and Spark adds a per-partition top-1 before the shuffle: worth its extra sort only
+    when many repeats of a key sit in the same input split.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     w = Window.partitionBy(*key_cols).orderBy(*prefer)
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    if pre_shuffle_limit:
+        return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    return df.withColumn("_prev", F.lag(F.lit(1)).over(w)).filter(F.col("_prev").isNull()).drop("_prev")
 
 
 def preview(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:
