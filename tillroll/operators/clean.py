@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
@@ -93,9 +93,10 @@ def clean_calendar(calendar: DataFrame) -> DataFrame:
     )
 
 
-def order_line_key() -> list[Column]:
-    """Key of an order line: order_id and item_seq read as an integer (NULL equal to NULL)."""
-    return [F.col("order_id"), C.to_int("item_seq")]
+def line_seq() -> Column:
+    """The key part item_seq read as an integer; with order_id it keys an order line (NULL equal
+    to NULL, so unreadable sequence numbers share one key per order)."""
+    return C.to_int("item_seq")
 
 
 def typed_order_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -133,9 +134,15 @@ def first_delivery_first() -> list[Column]:
     return [F.col("landed_at").asc_nulls_last()] + ascending_nulls_last(ORDER_LINE_COLUMNS)
 
 
-def latest_order_lines(raw: DataFrame) -> DataFrame:
-    """One raw row per order line key: the latest delivery."""
-    keyed = raw.withColumn("_seq", C.to_int("item_seq"))
+def latest_order_lines(raw: DataFrame, with_first_landed: bool = False) -> DataFrame:
+    """One raw row per order line key: the latest delivery.
+
+    With `with_first_landed`, each survivor also carries `first_landed`, the earliest arrival of
+    any delivery of its key, computed in the same shuffle as the deduplication.
+    """
+    keyed = raw.withColumn("_seq", line_seq())
+    if with_first_landed:
+        keyed = keyed.withColumn("first_landed", F.min("landed_at").over(Window.partitionBy("order_id", "_seq")))
     return dedupe(keyed, ["order_id", "_seq"], latest_delivery_first()).drop("_seq")
 
 

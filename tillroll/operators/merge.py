@@ -37,7 +37,7 @@ def order_line_updates(raw_batch: DataFrame) -> DataFrame:
     Within the batch the newest file wins; within one file, the row with the smallest raw feed
     columns (NULL last).
     """
-    keyed = raw_batch.withColumn("_seq", clean.order_line_key()[1])
+    keyed = raw_batch.withColumn("_seq", clean.line_seq())
     survivors = dedupe(keyed, ["order_id", "_seq"], newest_delivery() + ascending_nulls_last(ORDER_LINE_COLUMNS))
     return clean.typed_order_lines(survivors.drop("_seq"))
 
@@ -70,7 +70,7 @@ def merge_fact_orders(
 ) -> DataFrame:
     """Apply a batch of landing files to silver, then recompute and merge the touched fact rows."""
     merge_order_lines(layers, raw_batch, *silver)
-    touched = raw_batch.select(F.col("order_id").alias("_oid"), clean.order_line_key()[1].alias("_seq")).distinct()
+    touched = raw_batch.select(F.col("order_id").alias("_oid"), clean.line_seq().alias("_seq")).distinct()
     lines = layers.read(*silver)
     current = lines.join(
         touched,

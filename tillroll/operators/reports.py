@@ -513,21 +513,16 @@ def channel_quarter_pivot(fact: DataFrame, year: int = 2025) -> DataFrame:
     )
 
 
-def revenue_as_first_reported(fact: DataFrame, first_landed: DataFrame) -> DataFrame:
+def revenue_as_first_reported(fact: DataFrame) -> DataFrame:
     """Per order date, rupee revenue known by the end of that day (UTC) against the final figure.
 
-    `first_landed` has one row per order line key: order_id, item_seq (INT), first_landed.
+    `fact` carries `first_landed`, the earliest arrival of any delivery of each line's key.
     """
-    keyed = fact.filter(F.col("transaction_date").isNotNull())
-    joined = keyed.join(
-        first_landed,
-        keyed["transaction_id"].eqNullSafe(first_landed["order_id"]) & keyed["seq_no"].eqNullSafe(first_landed["item_seq"]),
-        "left",
-    )
+    rows = fact.filter(F.col("transaction_date").isNotNull())
     next_day = C.utc_day_start_micros(F.date_add("transaction_date", 1))
     on_time = F.coalesce(F.unix_micros("first_landed") < next_day, F.lit(False))
     value = _zero("net_amount_inr")
-    agg = joined.groupBy("transaction_date").agg(
+    agg = rows.groupBy("transaction_date").agg(
         F.sum(value).cast("bigint").alias("final_inr"),
         F.sum(F.when(on_time, value).otherwise(0)).cast("bigint").alias("same_day_inr"),
         F.count_if(~on_time).alias("late_lines"),

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import approx, graph, learn, model, profile, reports
-from tillroll.operators.clean import split_valid_lines
+from tillroll.operators.clean import latest_order_lines, split_valid_lines, typed_order_lines
 from tillroll.operators.tables import null_rows, preview
 from tillroll.plans.star import StarSchema, counts_frame
 from tillroll.sources.feeds import Feeds, feed_table_path
 from tillroll.sources.schemas import FEED_SCHEMAS
-from tillroll.functions import columns as C
 
 FEED_NAMES = ["brand_feed", "category_feed", "calendar_feed", "product_feed", "customer_feed", "order_lines"]
 
@@ -297,12 +296,9 @@ def channel_quarter_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_as_first_reported(spark: SparkSession, root: str) -> DataFrame:
-    star = _star(spark, root)
-    raw = star.feeds.order_lines
-    first = raw.groupBy("order_id", C.to_int("item_seq").alias("item_seq")).agg(
-        F.min("landed_at").alias("first_landed")
-    )
-    return reports.revenue_as_first_reported(star.fact_orders(), first)
+    lines = latest_order_lines(Feeds(spark, root).order_lines, with_first_landed=True)
+    fact = model.fact_orders(typed_order_lines(lines, keep=["first_landed"]), keep=["first_landed"])
+    return reports.revenue_as_first_reported(fact)
 
 
 # -- reports over the reporting view --------------------------------------------------------

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
 BUCKET_COL = "_bucket"
@@ -88,15 +87,6 @@ class Layers:
         return self.spark.sql(sql)
 
     # -- writes ----------------------------------------------------------------------------
-    def _register(self, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
-        self.setup([layer])
-        if not self.exists(layer, name):
-            self.spark.catalog.createTable(f"{layer}.{name}", path=self.location(layer, name), source=self.fmt)
-            if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {layer}.{name}")
-        else:
-            self.spark.catalog.refreshTable(f"{layer}.{name}")
-
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's rows (and schema) with `df`; return the stored table."""
         self.setup([layer])
@@ -230,9 +220,5 @@ class Layers:
         return self.read(layer, name)
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def scratch_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
