@@ -27,39 +27,48 @@ def _star(spark: SparkSession, root: str) -> StarSchema:
 
 # -- bronze ---------------------------------------------------------------------------------
 def setup_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Create the bronze, silver and gold schemas if missing; list the schemas."""
     return _star(spark, root).layers.setup()
 
 
 def ingest_dimension_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Load the five dimension feeds unchanged into bronze with lineage; row count per table."""
     return _star(spark, root).ingest_dimension_feeds()
 
 
 def ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the bronze order table with every delivered line as text, with its file."""
     return _star(spark, root).ingest_order_lines()
 
 
 # -- silver ---------------------------------------------------------------------------------
 def clean_brands(spark: SparkSession, root: str) -> DataFrame:
+    """Silver brands: trimmed names, codes without symbols, category aliases corrected."""
     return _star(spark, root).write_silver("clean_brands")
 
 
 def clean_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Silver categories: one row per upper-cased code."""
     return _star(spark, root).write_silver("clean_categories")
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
+    """Silver products: typed weight and length, upper-case codes, fixed materials, rating counts."""
     return _star(spark, root).write_silver("clean_products")
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Silver customers: rows with an id, missing phones marked 'Not Available'."""
     return _star(spark, root).write_silver("clean_customers")
 
 
 def clean_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Silver calendar: one row per parsed date, repaired day names, quarter and week labels."""
     return _star(spark, root).write_silver("clean_calendar")
 
 
 def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Silver order lines: latest delivery per (order, line), every value typed."""
     return _star(spark, root).write_silver("clean_order_lines")
 
 
@@ -74,45 +83,55 @@ def quarantine_bad_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # -- gold -----------------------------------------------------------------------------------
 def build_dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Gold product dimension: each clean product with its brand and the brand's category."""
     return _star(spark, root).write_gold("build_dim_products")
 
 
 def build_dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Gold customer dimension: each clean customer with its sales region."""
     return _star(spark, root).write_gold("build_dim_customers")
 
 
 def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Gold date dimension: integer date key, month name and weekend flag."""
     return _star(spark, root).write_gold("build_dim_date")
 
 
 def build_fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Gold order fact: gross, discount, net and rupee amounts per line."""
     return _star(spark, root).write_gold("build_fact_orders")
 
 
 def publish_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the gold tables, publish the persistent reporting view and return its rows."""
     return _star(spark, root).publish_fact_transactions()
 
 
 def refresh_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Run every layer from raw feeds to the reporting view; row count per table."""
     return _star(spark, root).refresh()
 
 
 def facts_dropped_from_view(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines the reporting view leaves out, flagged by missing day or product."""
     star = _star(spark, root)
     return model.facts_dropped_from_view(star.fact_orders(), star.dim_date(), star.dim_products())
 
 
 def products_without_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Clean products outside the brand hierarchy, with the reason."""
     star = _star(spark, root)
     return model.products_without_brand(star.clean_products(), star.clean_brands(), star.clean_categories())
 
 
 def customers_without_region(spark: SparkSession, root: str) -> DataFrame:
+    """Clean customers outside the region map, counted per (country, state)."""
     return model.customers_without_region(_star(spark, root).clean_customers())
 
 
 # -- profiling ------------------------------------------------------------------------------
 def feed_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Row and column count of every raw feed."""
     parts = [profile.table_shape(spark.read.parquet(feed_table_path(root, name)), name) for name in FEED_NAMES]
     out = parts[0]
     for p in parts[1:]:
@@ -121,6 +140,7 @@ def feed_shapes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs per column of every raw feed, one pass per feed."""
     feeds = Feeds(spark, root)
     parts = [profile.null_counts(feeds.by_name(name), name, FEED_SCHEMAS[name].fieldNames()) for name in FEED_NAMES]
     out = parts[0]
@@ -139,6 +159,7 @@ PROFILED_COLUMNS = {
 
 
 def column_value_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per distinct value of the coded feed columns."""
     feeds = Feeds(spark, root)
     parts = [profile.value_domains(feeds.by_name(t), t, cols) for t, cols in PROFILED_COLUMNS.items()]
     out = parts[0]
@@ -148,6 +169,7 @@ def column_value_domains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Intended keys that occur more than once in each raw feed."""
     feeds = Feeds(spark, root)
     return profile.feed_duplicate_keys(
         {
@@ -162,15 +184,18 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_order_lines(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The first clean order lines by order id and line number."""
     lines = _star(spark, root).clean_order_lines().drop("processed_time")
     return preview(lines, n, [F.col("order_id").asc_nulls_last(), F.col("item_seq").asc_nulls_last()])
 
 
 def customers_with_null_id(spark: SparkSession, root: str) -> DataFrame:
+    """Customer feed rows without an id."""
     return null_rows(Feeds(spark, root).customers, "customer_id")
 
 
 def rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Clean lines breaking each business rule; all eleven rules."""
     star = _star(spark, root)
     return profile.rule_violations(
         star.feeds.order_lines,
@@ -181,14 +206,17 @@ def rule_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Order line keys delivered in differing versions."""
     return profile.conflicting_duplicates(Feeds(spark, root).order_lines)
 
 
 def landing_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing file: rows, distinct rows and rows failing validation."""
     return profile.landing_file_quality(Feeds(spark, root).order_lines)
 
 
 def arrival_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows per band of landing delay after the order time."""
     return profile.arrival_delay_profile(Feeds(spark, root).order_lines)
 
 
@@ -198,104 +226,129 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gross_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, units and gross amount per currency and channel."""
     return reports.gross_sales(_fact(spark, root))
 
 
 def net_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Discount, tax, net and rupee net amounts per currency and month."""
     return reports.net_sales(_fact(spark, root))
 
 
 def revenue_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Rupee revenue, orders, average order value and unconverted lines per channel."""
     return reports.revenue_analysis(_fact(spark, root))
 
 
 def discount_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Discounted lines and discount rate per currency and coupon use."""
     return reports.discount_analysis(_fact(spark, root))
 
 
 def coupon_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Coupon share of lines and coupon rupee revenue per month."""
     return reports.coupon_utilization(_fact(spark, root))
 
 
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten products by rupee revenue."""
     return reports.product_performance(_fact(spark, root), 10)
 
 
 def customer_insights(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, rupee spend, first and last purchase and region per customer."""
     star = _star(spark, root)
     return reports.customer_insights(star.fact_orders(), star.dim_customers())
 
 
 def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Rupee revenue, customers and orders per customer region."""
     star = _star(spark, root)
     return reports.revenue_by_region(star.fact_orders(), star.dim_customers())
 
 
 def hourly_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Rupee revenue, lines and orders per UTC hour and channel."""
     return reports.hourly_channel_revenue(_fact(spark, root))
 
 
 def daily_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rupee revenue with its running total."""
     return reports.daily_revenue_running_total(_fact(spark, root))
 
 
 def rolling_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day rupee revenue for every calendar day."""
     return reports.rolling_7day_revenue(_fact(spark, root))
 
 
 def monthly_growth_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month rupee revenue change per channel."""
     return reports.monthly_growth_by_channel(_fact(spark, root))
 
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and units per number of lines in an order."""
     return reports.basket_size_distribution(_fact(spark, root))
 
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the share of buying customers who bought in an earlier month."""
     return reports.repeat_purchase_rate(_fact(spark, root))
 
 
 def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers per first-purchase cohort and months since."""
     return reports.monthly_cohort_retention(_fact(spark, root))
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer with quintile scores."""
     return reports.customer_rfm(_fact(spark, root))
 
 
 def coupon_order_value_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Average rupee order value with and without a coupon."""
     return reports.coupon_order_value_lift(_fact(spark, root))
 
 
 def discount_depth_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, units and rupee revenue per band of line discount."""
     return reports.discount_depth_bands(_fact(spark, root))
 
 
 def currency_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each currency's share of a month's lines and rupee revenue."""
     return reports.currency_mix(_fact(spark, root))
 
 
 def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a product's unit price over time, per currency."""
     return reports.product_price_changes(_fact(spark, root))
 
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order: customer, time, size and rupee value."""
     return reports.order_totals(_fact(spark, root))
 
 
 def new_vs_returning_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rupee revenue of first-month against returning customers."""
     return reports.new_vs_returning_revenue(_fact(spark, root))
 
 
 def first_order_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime orders and spend of customers by the channel of their first order."""
     return reports.first_order_channel(_fact(spark, root))
 
 
 def channel_quarter_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Rupee revenue per channel with a column per quarter of 2025."""
     return reports.channel_quarter_pivot(_fact(spark, root))
 
 
 def revenue_as_first_reported(spark: SparkSession, root: str) -> DataFrame:
+    """Per order date, revenue known by the day's end against the final figure."""
     lines = latest_order_lines(Feeds(spark, root).order_lines, with_first_landed=True)
     fact = model.fact_orders(typed_order_lines(lines, keep=["first_landed"]), keep=["first_landed"])
     return reports.revenue_as_first_reported(fact)
@@ -307,69 +360,85 @@ def _view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    """Rupee revenue and units per product category and month."""
     return reports.revenue_by_category_month(_view(spark, root))
 
 
 def weekend_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Weekend against weekday rupee revenue per channel."""
     return reports.weekend_revenue_share(_view(spark, root))
 
 
 def brand_share_in_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's share and rank of its category's rupee revenue."""
     return reports.brand_share_in_category(_view(spark, root))
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The three best-selling products of each category."""
     return reports.top_products_per_category(_view(spark, root), 3)
 
 
 # -- approximate and sampled views ------------------------------------------------------------
 def approx_daily_unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers per day."""
     return approx.approx_daily_unique_customers(_fact(spark, root))
 
 
 def approx_distinct_per_column(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct values of every order feed column."""
     return approx.approx_distinct_per_column(Feeds(spark, root).order_lines)
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per channel."""
     return approx.approx_order_value_quantiles(_fact(spark, root))
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty products on the most order lines."""
     return approx.top_products_by_lines(_fact(spark, root), 20)
 
 
 def stratified_line_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A repeatable one-percent sample of fact lines per channel."""
     return approx.stratified_line_sample(_fact(spark, root), default=0.01, seed=7)
 
 
 # -- graphs and learning ----------------------------------------------------------------------
 def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs bought together in at least five orders."""
     return graph.product_pair_counts(_fact(spark, root), 5)
 
 
 def product_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Association rules between product pairs with confidence and lift."""
     return graph.association_rules(_fact(spark, root), 5, 0.05)
 
 
 def product_copurchase_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Random-walk importance of products in the co-purchase graph."""
     return graph.co_purchase_rank(_fact(spark, root))
 
 
 def link_customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Customers linked through shared phones, grouped into identities."""
     return graph.connected_identities(_star(spark, root).clean_customers())
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Four k-means behaviour segments on standardised RFM features."""
     features = learn.rfm_features(reports.customer_rfm(_fact(spark, root)))
     return learn.kmeans_segments(features, 4)
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unbought products per customer from implicit-feedback ALS."""
     return learn.recommend_products(_fact(spark, root), 10)
 
 
 def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units per category for the next fourteen days."""
     return learn.forecast_daily_units(_view(spark, root), horizon=14)
 
 
