@@ -8,6 +8,7 @@ Dimension and fact chains are independent until the reporting view joins them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -158,19 +159,30 @@ class StarSchema:
         return self.publish_view()
 
     def refresh(self) -> DataFrame:
-        """Run every layer in order, replacing each table, and return one row count per table."""
+        """Run every layer in order, replacing each table, and return one row count per table.
+
+        Tables of one layer do not depend on each other, so each layer's writes are submitted
+        together as concurrent Spark jobs; the layers themselves run in order.
+        """
         self.layers.setup()
-        self.ingest_dimension_feeds()
-        self.ingest_order_lines()
+        _together([self.ingest_dimension_feeds, self.ingest_order_lines])
         written: list[tuple[list[str], DataFrame]] = []
         for table in ("brands", "category", "products", "customers", "date", "order_items"):
             written.append((["bronze", table], self.layers.read("bronze", table)))
-        for job, table in SILVER_TABLES.items():
-            stored = self.write_silver(job)
+        silver = _together([lambda job=job: self.write_silver(job) for job in SILVER_TABLES])
+        for (job, table), stored in zip(SILVER_TABLES.items(), silver):
             written.append((["silver", table], stored))
             # Gold reads the stored silver rows instead of cleaning the feeds again.
             self._stored_silver[job] = stored
-        for job, table in GOLD_TABLES.items():
-            written.append((["gold", table], self.write_gold(job)))
+        gold = _together([lambda job=job: self.write_gold(job) for job in GOLD_TABLES])
+        for table, stored in zip(GOLD_TABLES.values(), gold):
+            written.append((["gold", table], stored))
         written.append((["gold", VIEW_NAME], self.publish_view()))
         return counts_frame(self.spark, written, ["layer", "name"])
+
+
+def _together(tasks: list[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Run independent writes as concurrent Spark jobs; results in task order, errors re-raised."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
