@@ -55,18 +55,26 @@ def ordered_lag(
 
     `order_key` must be a total order within a group (a struct of sortable fields) and `bucket`
     a coarser, order-preserving part of it (such as the hour of a timestamp). The lag is taken
-    within each (group, bucket); the first row of a bucket takes the last value of the group's
-    previous non-empty bucket, found from a table with one row per (group, bucket).
+    within each (group, bucket) cell; one window pass also marks each cell's first and last row.
+    The first row of a cell takes the last value of the group's previous non-empty cell, from a
+    table with one row per cell. Groups are keyed as one struct, which is never NULL and treats
+    NULL fields as equal, so the join back is a plain equi-join on the window's own partitioning.
     """
-    keyed = df.withColumn("_ok", order_key).withColumn("_bk", bucket)
-    cell = [*groups, "_bk"]
-    w = Window.partitionBy(*cell).orderBy("_ok")
-    inner = keyed.withColumn("_lag", F.lag(value).over(w)).withColumn("_pos", F.row_number().over(w))
-    last_per_bucket = keyed.groupBy(*cell).agg(F.max_by(F.col(value), F.col("_ok")).alias("_last"))
-    wb = Window.partitionBy(*groups).orderBy("_bk")
-    carried = last_per_bucket.withColumn("_carry", F.lag("_last").over(wb)).select(*cell, "_carry")
-    joined = inner.join(carried, [inner[c].eqNullSafe(carried[c]) for c in cell], "left")
-    out = joined.select(
-        inner["*"], F.when(inner["_pos"] == 1, carried["_carry"]).otherwise(inner["_lag"]).alias(name)
+    keyed = df.withColumn("_g", F.struct(*[F.col(g) for g in groups])).withColumn("_ok", order_key).withColumn(
+        "_bk", bucket
     )
-    return out.drop("_ok", "_bk", "_lag", "_pos")
+    w = Window.partitionBy("_g", "_bk").orderBy("_ok")
+    cells = keyed.withColumns(
+        {
+            "_lag": F.lag(value).over(w),
+            "_first": F.lag(F.lit(1)).over(w).isNull(),
+            "_last": F.lead(F.lit(1)).over(w).isNull(),
+        }
+    )
+    last_values = cells.filter(F.col("_last")).select("_g", "_bk", F.col(value).alias("_last_value"))
+    carried = last_values.select(
+        "_g", "_bk", F.lag("_last_value").over(Window.partitionBy("_g").orderBy("_bk")).alias("_carry")
+    )
+    joined = cells.join(carried, ["_g", "_bk"], "left")
+    out = joined.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
+    return out.drop("_g", "_ok", "_bk", "_lag", "_first", "_last", "_carry")
