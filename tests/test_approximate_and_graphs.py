@@ -177,3 +177,15 @@ def test_forecast_covers_fourteen_days_per_category(spark, folder):
     per = Counter(r.category_code for r in rows)
     assert per and all(n == 14 for n in per.values())
     assert all(r.forecast_units >= 0 for r in rows)
+
+
+def test_kmeans_refills_an_empty_segment(spark):
+    from tillroll.operators import learn
+
+    # Made-up feature rows: two tight groups, asked for three segments.
+    rows = [(f"c{i}", 0.0, 0.0, float(i % 2) * 0.01) for i in range(5)] + [
+        (f"d{i}", 10.0, 10.0, 10.0 + float(i % 2) * 0.01) for i in range(5)
+    ]
+    feats = spark.createDataFrame(rows, "customer_id string, f1 double, f2 double, f3 double")
+    out = learn.kmeans_segments(feats, k=3).collect()
+    assert sorted({r.segment for r in out}) == [0, 1, 2]
