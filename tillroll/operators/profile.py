@@ -151,6 +151,26 @@ def arrival_delay_profile(raw: DataFrame) -> DataFrame:
     return agg.withColumn("share", (F.col("rows") / total).cast("double"))
 
 
+def arrival_delay_by_channel(raw: DataFrame) -> DataFrame:
+    """Feed rows per landing month, sales channel and delay band, with each band's share of the
+    month and channel: which channels deliver late, and whether it is getting better.
+
+    The channel is recoded as in the clean order lines (NULL a value); the month is the first day
+    of landed_at's UTC month.
+    """
+    order_ts = C.as_utc_timestamp("order_ts", ("yyyy-MM-dd HH:mm:ss", "dd-MM-yyyy HH:mm:ss"))
+    delay = F.unix_micros("landed_at") - F.unix_micros(order_ts)
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(C.MICROS_PER_DAY)).cast("int"))
+    month = F.trunc(utc_day, "month")
+    rows = raw.select(
+        month.alias("month"), C.recode("channel").alias("channel"), delay_band(delay).alias("band")
+    )
+    agg = rows.groupBy("month", "channel", "band").agg(_count().alias("rows"))
+    # One row per band within a month and channel: the window input is bounded by seven bands.
+    total = F.sum("rows").over(Window.partitionBy("month", "channel"))
+    return agg.withColumn("share", (F.col("rows") / total).cast("double"))
+
+
 RULE_ORDER = [
     "bad_date", "bad_time", "bad_quantity", "bad_price", "bad_discount", "bad_tax", "blank_coupon",
     "unknown_currency", "unknown_date", "unknown_product", "unknown_customer",

@@ -194,6 +194,11 @@ def customers_with_null_id(spark: SparkSession, root: str) -> DataFrame:
     return null_rows(Feeds(spark, root).customers, "customer_id")
 
 
+def landing_delay_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows per landing month, channel and delay band, with the band's share."""
+    return profile.arrival_delay_by_channel(Feeds(spark, root).order_lines)
+
+
 def rule_violations(spark: SparkSession, root: str) -> DataFrame:
     """Clean lines breaking each business rule; all eleven rules."""
     star = _star(spark, root)

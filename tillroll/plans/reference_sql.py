@@ -309,6 +309,17 @@ ARRIVAL_DELAY_PROFILE_SQL = f"""WITH d AS (
       ELSE 'over_7d' END AS band FROM d)
   SELECT band, count(*) AS rows, count(*)::DOUBLE / (SELECT count(*) FROM order_lines) AS share FROM b GROUP BY band"""
 
+LANDING_DELAY_BY_CHANNEL_SQL = f"""WITH d AS (
+    SELECT date_trunc('month', CAST(landed_at AS TIMESTAMP))::DATE AS month,
+      CASE WHEN channel = 'web' THEN 'Website' WHEN channel = 'app' THEN 'Mobile' ELSE channel END AS channel,
+      epoch_us(CAST(landed_at AS TIMESTAMP)) - epoch_us({_ts('order_ts')}) AS delay FROM order_lines),
+  b AS (SELECT month, channel, CASE WHEN delay IS NULL THEN 'unknown' WHEN delay < 0 THEN 'negative'
+      WHEN delay < 3600000000 THEN 'under_1h' WHEN delay < 6 * 3600000000 THEN '1h_to_6h'
+      WHEN delay < 24 * 3600000000 THEN '6h_to_24h' WHEN delay < 168 * 3600000000 THEN '1d_to_7d'
+      ELSE 'over_7d' END AS band FROM d),
+  a AS (SELECT month, channel, band, count(*) AS rows FROM b GROUP BY 1, 2, 3)
+  SELECT month, channel, band, rows, rows::DOUBLE / sum(rows) OVER (PARTITION BY month, channel) AS share FROM a"""
+
 RULE_VIOLATIONS_SQL = f"""WITH {SURVIVORS_CTE},
   clean_lines AS (
     SELECT t.*, s.dt AS raw_dt, s.order_ts AS raw_ts, s.quantity AS raw_q, s.unit_price AS raw_p,
@@ -608,6 +619,7 @@ REFERENCE_SQL: dict[str, str] = {
     "conflicting_duplicates": CONFLICTING_DUPLICATES_SQL,
     "landing_file_quality": LANDING_FILE_QUALITY_SQL,
     "arrival_delay_profile": ARRIVAL_DELAY_PROFILE_SQL,
+    "landing_delay_by_channel": LANDING_DELAY_BY_CHANNEL_SQL,
     "rule_violations": RULE_VIOLATIONS_SQL,
     "gross_sales": GROSS_SALES_SQL,
     "net_sales": NET_SALES_SQL,
