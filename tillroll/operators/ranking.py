@@ -3,6 +3,7 @@
 * `global_row_number` numbers all rows of a frame in a total order without a single-partition
   window: a range-partitioned sort, per-partition counts, and offsets from a table with one row
   per partition.
+* `number_within` numbers the rows of every group without gaps, splitting large groups into cells.
 * `ordered_lag` gives each row the previous row's value within its group, splitting every group
   into time buckets so that a hot group is spread over many tasks.
 """
@@ -43,6 +44,33 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     )
 
 
+def number_within(
+    df: DataFrame, group: str, spread: Sequence[str], name: str = "number", rows_per_cell: int = 20_000
+) -> DataFrame:
+    """Number the rows of each group from 0 without gaps, in no particular order.
+
+    `df` must give the same rows each time it is read (a stored table). A group is split by a hash of
+    the `spread` columns into cells of about `rows_per_cell` rows, so a group holding most rows is
+    numbered by many tasks; each cell starts where the cells before it end. NULL is a group too.
+    """
+    sizes = df.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / rows_per_cell).alias("_cells"))
+    sizes = sizes.withColumnRenamed(group, "_of")
+    celled = df.join(sizes, F.col(group).eqNullSafe(F.col("_of"))).withColumn(
+        "_cell", F.pmod(F.xxhash64(*spread), F.col("_cells"))
+    )
+    counts = celled.groupBy("_of", "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_of").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        F.col("_of").alias("_start_of"), F.col("_cell").alias("_start_cell"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+    )
+    within = F.row_number().over(Window.partitionBy("_of", "_cell").orderBy(*spread)) - 1
+    numbered = celled.withColumn("_within", within).join(
+        starts, F.col("_of").eqNullSafe(F.col("_start_of")) & (F.col("_cell") == F.col("_start_cell"))
+    )
+    return numbered.select(*df.columns, (F.col("_start") + F.col("_within")).cast("long").alias(name))
+
+
 def ordered_lag(
     df: DataFrame,
     groups: Sequence[str],
