@@ -35,12 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     about log n rounds. Every step joins on a node with map-side combined minima and never gathers a
     neighbourhood in one row. Each round's edges replace the previous round's table.
     """
-    a, b = (F.col(c) for c in edges.columns)
+    edges = edges.toDF("a", "b").filter("a != b")
     scratch = Scratch(edges.sparkSession)
-    current = scratch.store(
-        "edges_0", edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .filter(a.isNotNull() & b.isNotNull() & (a != b)).distinct()
-    )
+    current = scratch.store("edges_0", edges.selectExpr("greatest(a, b) u", "least(a, b) v").distinct())
     seen, turn = None, 0
     while True:
         state = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
