@@ -5,9 +5,9 @@ array sorts equal beginnings next to each other, so a passage shows as neighbour
 Sorting all suffixes of a corpus at once would move it several times over. Instead, strings that may be
 equal are first brought together:
 
-1. Each 400-byte string is assigned to an anchor in it, the place whose next bytes have the smallest
-   hash. Equal strings have equal anchors. Neighbouring strings mostly share theirs, so an anchor
-   stands for a stretch of text.
+1. Each 400-byte string has an anchor in it, the place whose next bytes have the smallest hash. It also
+   holds at least half a string's length on one side of the anchor. Equal strings have the same bytes
+   there. Neighbouring strings mostly share their anchor and side, so these stand for a stretch of text.
 2. Stretches are counted by anchor and content. One that occurs twice is repeated as a whole, and one
    whose anchor occurs once is unique.
 3. The others are sorted together by anchor, in batches of bounded size, each with the difference-cover
@@ -81,13 +81,19 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     starts, text, anchor = starts[inside], text[inside], anchor[inside]
     if not len(starts):
         return stretches(data[:0], offsets, length)
-    new = np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]))
+    half = (length - gram) // 2
+    left = anchor - starts >= half  # the string holds the half before the anchor, else the half after it
+    new = np.append(True, (anchor[1:] != anchor[:-1]) | (left[1:] != left[:-1]) | (text[1:] != text[:-1]))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts)) - 1
     begin, end = starts[first], starts[last] + length
     within = (anchor[first] - begin).astype("uint64")
     content = mix(stretch_hashes(sums, down, begin, end) + within * np.uint64(length + 1) + (end - begin).astype("uint64"))
-    return text[first], begin, end, grams[anchor[first]], content
+    left, anchor = left[first], anchor[first]
+    side = stretch_hashes(
+        sums, down, np.where(left, anchor - half, anchor), np.where(left, anchor + gram, anchor + length - half)
+    )
+    return text[first], begin, end, side + left, content
 
 
 def _pieces(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
