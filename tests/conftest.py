@@ -11,15 +11,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_dir(name: str) -> str:
-    """A folder of feed tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    root = os.environ["TEST_DATA_DIR"]
-    path = os.path.join(root, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"no test data folder {path}")
-    return path
-
-
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="tillroll-tests-")

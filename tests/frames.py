@@ -5,12 +5,23 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
+import pytest
 
 FEEDS = ["brand_feed", "category_feed", "calendar_feed", "product_feed", "customer_feed", "order_lines"]
 
 
+def data_dir(name: str) -> str:
+    """A folder of feed tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
+    root = os.environ["TEST_DATA_DIR"]
+    path = os.path.join(root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no test data folder {path}")
+    return path
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every feed of `folder` registered as a view, in UTC."""
     con = duckdb.connect()

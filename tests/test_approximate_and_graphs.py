@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from frames import data_dir
 from tillroll.operators import graph
 from tillroll.plans import jobs
 from tillroll.plans.star import StarSchema

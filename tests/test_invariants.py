@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from frames import data_dir
 from tillroll.operators import clean, model
 from tillroll.plans.star import StarSchema
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from conftest import data_dir
+from frames import data_dir
 from tillroll.operators import reports
 from tillroll.plans.star import StarSchema
 from tillroll.sources.feeds import Feeds

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
-from frames import diff, duck, duck_rows, spark_rows
+from frames import data_dir, diff, duck, duck_rows, spark_rows
 from tillroll.plans import jobs
 from tillroll.plans.reference_sql import REFERENCE_SQL
 

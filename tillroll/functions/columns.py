@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.lookups import CHANNEL_NAMES, QUANTITY_WORDS, WEEKEND_DAYS
 
 # Text that reads as a whole number, surrounding spaces allowed.
+_NUMBER_TEXT = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -78,8 +79,9 @@ def strip_unit(c: Column | str, unit: str = "g") -> Column:
 
 
 def decimal_comma(c: Column | str) -> Column:
-    """Read a number written with a decimal comma as FLOAT: '12,5' -> 12.5."""
-    return F.regexp_replace(_col(c), ",", ".").try_cast("float")
+    """Read a number written with a decimal comma as FLOAT: '12,5' -> 12.5; '12f' and other text give NULL."""
+    number = F.regexp_replace(_col(c), ",", ".")
+    return F.when(number.rlike(_NUMBER_TEXT), number.try_cast("float"))
 
 
 def word_quantity(c: Column | str, words: Mapping[str, str] = QUANTITY_WORDS) -> Column:
