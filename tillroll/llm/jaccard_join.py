@@ -1,8 +1,9 @@
 """Documents whose sets of word shingles overlap by three quarters or more, as an exact prefix-tree join.
 
 All shingles have one global order, by how common they are over all documents. Two sets can only
-reach the overlap if they share one of their rarest shingles (the first quarter of each). Sets that
-share one are brought together, in cells of bounded size, and joined there:
+reach the overlap if they share several of their rarest shingles: of n shingles, the rarest n / 4 + k
+hold k that a partner has among its own. Sets that share too few of them with any others are left out.
+The rest are brought together where they share one, in cells of bounded size, and joined there:
 
 * A cell's sets are stored in a trie, most common shingles first, so that sets share their beginnings.
 * Each probing set walks the trie level by level. What it has in common with a shared beginning is
@@ -88,7 +89,7 @@ def _rare_shingles(table, parts: int):
                 if (own := set_id(shingles)) in seen:
                     continue
                 seen.add(own)
-                needed = len(shingles) - (3 * len(shingles) + 3) // 4 + 1
+                needed = len(shingles) - (3 * len(shingles) + 3) // 4 + len(shingles) // 8 + 1
                 rarest = np.argsort(how_common(table.value, shingles), kind="stable")[:needed]
                 found.append(shingles[rarest])
                 owners.append(own)
@@ -110,7 +111,7 @@ def _rare_shingles(table, parts: int):
 
 
 def _meet(group: pd.DataFrame) -> pd.DataFrame:
-    """Bring the sets that share a rare shingle to the smallest of them."""
+    """Bring the sets that share a rare shingle to the smallest of them, and count such shingles."""
     shingles = np.concatenate([np.frombuffer(s, "uint64") for s in group["shingles"]])
     owners = np.concatenate([
         np.frombuffer(o, "int64")[np.frombuffer(p, "uint32")] for o, p in zip(group["owners"], group["places"])
@@ -124,7 +125,7 @@ def _meet(group: pd.DataFrame) -> pd.DataFrame:
     lengths = np.diff(np.append(begins, len(owners)))
     shared = np.repeat(lengths > 1, lengths)
     pairs = pd.DataFrame({"host": np.repeat(owners[begins], lengths)[shared], "set_id": owners[shared]})
-    return pairs.drop_duplicates()
+    return pairs.groupby(["host", "set_id"], as_index=False).size()
 
 
 class Trie:
@@ -258,7 +259,14 @@ def join_near_duplicates(documents: DataFrame) -> DataFrame:
 
     only_text = texts.select("text")
     rare = only_text.mapInArrow(_rare_shingles(table, parts), "part int, shingles binary, places binary, owners binary")
-    hosts = scratch.store("hosts", rare.groupBy("part").applyInPandas(_meet, "host long, set_id long").distinct())
+    met = scratch.store("met", rare.groupBy("part").applyInPandas(_meet, "host long, set_id long, size long").groupBy(
+        "host", "set_id"
+    ).agg(F.sum("size").alias("shared")))
+    # A partner has at least three quarters as many shingles, and n / 8 + 1 of its rarest are shared.
+    enough = met.groupBy("set_id").agg(F.sum("shared").alias("shared")).join(
+        rows.groupBy("set_id").agg(F.max("n_shingles").alias("n")), "set_id"
+    ).filter("shared >= floor(3 * n / 32) + 1")
+    hosts = scratch.store("hosts", met.select("host", "set_id").join(enough.select("set_id"), "set_id", "left_semi"))
     wanted = spark.sparkContext.broadcast(summed(hosts.select("set_id").mapInPandas(_count_ids, SLICES)))
     sets = only_text.mapInArrow(_wanted_sets(wanted), "set_id long, shingles binary")
 
