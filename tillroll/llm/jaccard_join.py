@@ -30,7 +30,7 @@ from tillroll.operators.components import connected_components
 from tillroll.sources.scratch import Scratch
 
 SHINGLE = 5
-PART_SHINGLES = 400_000
+PART_SHINGLES = 2_000_000
 CELL_SETS = 1_000
 GROUP_SETS = 1_500
 WEIGHTS = np.random.default_rng(5).integers(0, 2**62, SHINGLE, dtype="uint64") * np.uint64(2) + np.uint64(1)
