@@ -17,9 +17,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.scratch import Scratch
+
 WORD_FEATURES = 1 << 14
 FACTORS = 8
 TRAINING_ROWS = 12_000
+BATCH_SHARE = 0.25  # of the training rows, for each of the steps
+STEPS = 80
 THRESHOLD = 0.7
 SYMBOLS = r"[!-+\-/:-@\[-`{-~]+"
 CAPITALS = r"[A-ZÀ-ÖØ-Þ]+"
@@ -76,13 +80,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = TRAININ
     chosen = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # About max_rows small rows, whatever the size of the tables.
     rows = documents.select("doc_id", "text", "n_chars").join(F.broadcast(chosen), "doc_id")
-    training = _vectors(with_features(rows)).select("_features", "_label").repartition(8).cache()
+    # Stored, so that no step reads texts again. A step is short: few tasks cost less than many.
+    scratch = Scratch(documents.sparkSession)
+    training = scratch.store("training", _vectors(with_features(rows)).select("_features", "_label").repartition(4))
     machine = FMClassifier(
         featuresCol="_features", labelCol="_label", probabilityCol="_probability", predictionCol="_prediction",
-        rawPredictionCol="_raw", factorSize=FACTORS, stepSize=0.1, maxIter=80, regParam=1e-4, seed=7,
+        rawPredictionCol="_raw", factorSize=FACTORS, stepSize=0.1, maxIter=STEPS, miniBatchFraction=BATCH_SHARE,
+        regParam=1e-4, seed=7,
     )
     model = machine.fit(training)
-    training.unpersist()
+    scratch.drop("training")
     return model
 
 
