@@ -113,6 +113,49 @@ def test_incremental_ingest_loads_each_file_once(spark, scratch):
     assert landing.read_loaded(spark, bronze).count() == 6
 
 
+def test_files_of_one_name_in_two_subfolders_both_load(spark, scratch):
+    root = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    bronze = tempfile.mkdtemp(prefix="bronze-", dir=scratch)
+    write_csv(f"{root}/landing/month=1/day=1/a.csv", ODD_ROWS, 1_700_000_000)
+    landing.ingest_new_files(spark, f"{root}/landing", bronze)
+    write_csv(f"{root}/landing/month=2/day=1/a.csv", ODD_ROWS[:1], 1_700_000_000)
+    write_csv(f"{root}/landing/month=2/day=1/b [1].csv", ODD_ROWS[:2], 1_700_000_000)
+    landing.ingest_new_files(spark, f"{root}/landing", bronze)
+    runs = landing.committed_runs(spark, bronze)
+    out = landing.ingest_new_files(spark, f"{root}/landing", bronze)
+    assert {r.landing_file: r.row_count for r in out.collect()} == {
+        "landing/month=1/day=1/a.csv": 3, "landing/month=2/day=1/a.csv": 1, "landing/month=2/day=1/b [1].csv": 2,
+    }
+    assert landing.committed_runs(spark, bronze) == runs and len(runs) == 2
+
+
+def test_table_from_a_query_over_named_frames(spark, layers):
+    sales = spark.createDataFrame([("a", 2), ("a", 3), ("b", 1)], "code string, units int")
+    names = spark.createDataFrame([("a", "Apples"), ("b", "Beans")], "code string, name string")
+    sql = """WITH totals AS (SELECT code, sum(units) AS units FROM sales GROUP BY code)
+             SELECT name, units FROM totals JOIN names USING (code)"""
+    layers.table_from_query(sql, "gold", "query_t", sales=sales, names=names)
+    assert sorted(tuple(r) for r in layers.read("gold", "query_t").collect()) == [("Apples", 5), ("Beans", 1)]
+
+
+def test_a_merge_reads_only_the_partitions_near_its_keys(spark, layers):
+    rows = spark.createDataFrame([(i, "old") for i in range(-3, 40)], "k int, v string")
+    layers.merge_by_key(rows, "silver", "near_t", ["k"], bucket=F.col("k"))
+    batch = spark.createDataFrame([(-2, "new"), (38, "new"), (41, "new")], "k int, v string")
+    near = layers.read_near(batch, F.col("k"), "silver", "near_t")
+    assert sorted(r.k for r in near.collect()) == [-2, 38, 39]
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    out = layers.merge_by_key(batch, "silver", "near_t", ["k"], bucket=F.col("k"))
+    assert sorted(r.k for r in out.filter("v = 'new'").collect()) == [-2, 38, 41] and out.count() == 44
+
+
+def test_a_partitioned_write_gives_a_small_partition_one_file(spark, layers):
+    rows = spark.range(0, 4000, numPartitions=8).selectExpr("id", "id % 5 AS part")
+    layers.overwrite(rows, "gold", "files_t", ["part"])
+    assert len(spark.table("gold.files_t").inputFiles()) == 5
+
+
 def test_replace_fact_dates_empties_dates_without_new_rows(spark, layers):
     from tillroll.operators import merge, model
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
@@ -138,12 +138,18 @@ def latest_order_lines(raw: DataFrame, with_first_landed: bool = False) -> DataF
     """One raw row per order line key: the latest delivery.
 
     With `with_first_landed`, each survivor also carries `first_landed`, the earliest arrival of
-    any delivery of its key, computed in the same shuffle as the deduplication.
+    any delivery of its key. Lines without an order id share few keys, so every task reduces its
+    own rows to one per key before the shuffle.
     """
     keyed = raw.withColumn("_seq", line_seq())
+    latest = dedupe(keyed, ["order_id", "_seq"], latest_delivery_first(), pre_shuffle_limit=True)
     if with_first_landed:
-        keyed = keyed.withColumn("first_landed", F.min("landed_at").over(Window.partitionBy("order_id", "_seq")))
-    return dedupe(keyed, ["order_id", "_seq"], latest_delivery_first()).drop("_seq")
+        first = keyed.groupBy(F.col("order_id").alias("_order"), F.col("_seq").alias("_line")).agg(
+            F.min("landed_at").alias("first_landed")
+        )
+        same = F.col("order_id").eqNullSafe(F.col("_order")) & F.col("_seq").eqNullSafe(F.col("_line"))
+        latest = latest.join(first, same).drop("_order", "_line")
+    return latest.drop("_seq")
 
 
 def clean_order_lines(raw: DataFrame, run_time: Column | None = None) -> DataFrame:

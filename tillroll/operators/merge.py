@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import clean, model
 from tillroll.operators.tables import ascending_nulls_last, dedupe
 from tillroll.sources.schemas import ORDER_LINE_COLUMNS
-from tillroll.sources.tables import Layers
+from tillroll.sources.tables import Layers, cut_lineage
 
 CUSTOMER_COLUMNS = ["customer_id", "phone", "country_code", "country", "state", "region"]
 
@@ -38,12 +38,14 @@ def order_line_updates(raw_batch: DataFrame) -> DataFrame:
     columns (NULL last).
     """
     keyed = raw_batch.withColumn("_seq", clean.line_seq())
-    survivors = dedupe(keyed, ["order_id", "_seq"], newest_delivery() + ascending_nulls_last(ORDER_LINE_COLUMNS))
+    order = newest_delivery() + ascending_nulls_last(ORDER_LINE_COLUMNS)
+    survivors = dedupe(keyed, ["order_id", "_seq"], order, pre_shuffle_limit=True)
     return clean.typed_order_lines(survivors.drop("_seq"))
 
 
 # Orders per merge bucket: order ids rise with order time, so new lines land in the newest buckets.
-ORDERS_PER_BUCKET = 100_000
+# A bucket of this width holds some hundred megabytes of lines.
+ORDERS_PER_BUCKET = 10_000_000
 
 
 def order_bucket(order_col: str = "order_id", per_bucket: int = ORDERS_PER_BUCKET) -> Column:
@@ -71,7 +73,7 @@ def merge_fact_orders(
     """Apply a batch of landing files to silver, then recompute and merge the touched fact rows."""
     merge_order_lines(layers, raw_batch, *silver)
     touched = raw_batch.select(F.col("order_id").alias("_oid"), clean.line_seq().alias("_seq")).distinct()
-    lines = layers.read(*silver)
+    lines = layers.read_near(raw_batch, order_bucket(), *silver)
     current = lines.join(
         touched,
         lines["order_id"].eqNullSafe(touched["_oid"]) & lines["item_seq"].eqNullSafe(touched["_seq"]),
@@ -90,7 +92,7 @@ def replace_fact_dates(
     are not rewritten. A chosen date left without rows after recomputing is emptied.
     """
     chosen = sorted(set(dates))
-    fresh = fact.filter(F.col("transaction_date").isin(chosen))
+    fresh = cut_lineage(fact.filter(F.col("transaction_date").isin(chosen)))
     layers.replace_partitions(fresh, layer, name, ["transaction_date"])
     # At most len(chosen) values come back to the driver.
     present = {r[0] for r in fresh.select("transaction_date").distinct().collect()}

@@ -17,6 +17,8 @@ from tillroll.operators.tables import null_rows, preview
 from tillroll.plans.star import StarSchema, counts_frame
 from tillroll.sources.feeds import Feeds, feed_table_path
 from tillroll.sources.schemas import FEED_SCHEMAS
+from tillroll.sources.scratch import Scratch
+from tillroll.sources.tables import Layers
 
 FEED_NAMES = ["brand_feed", "category_feed", "calendar_feed", "product_feed", "customer_feed", "order_lines"]
 
@@ -73,11 +75,13 @@ def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Write passing clean lines to silver and failing ones, with reasons, to a quarantine table."""
+    """Write passing clean lines to a silver table and failing ones, with reasons, to a quarantine table."""
     star = _star(spark, root)
-    passing, failing = split_valid_lines(star.clean_order_lines())
-    star.layers.overwrite_evolving(passing, "silver", "order_items")
+    scratch = Scratch(spark)
+    passing, failing = split_valid_lines(scratch.store("lines", star.clean_order_lines()))
+    star.layers.overwrite_evolving(passing, "silver", "order_items_valid")
     stored = star.layers.overwrite(failing.drop("processed_time"), "silver", "order_items_quarantine")
+    scratch.drop("lines")
     return stored
 
 
@@ -449,10 +453,19 @@ def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 # -- KPI publication --------------------------------------------------------------------------
 def refresh_kpi_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the seven KPI reports as gold tables from the stored gold fact and customers."""
+    """Build the gold fact and customers from the feeds, then publish the KPI reports over them."""
     star = _star(spark, root)
-    fact = star.write_gold("build_fact_orders")
-    customers = star.write_gold("build_dim_customers")
+    star.write_gold("build_fact_orders")
+    star.write_gold("build_dim_customers")
+    return publish_kpi_tables(star.layers)
+
+
+def publish_kpi_tables(layers: Layers) -> DataFrame:
+    """Publish the seven KPI reports as gold tables; row count per table.
+
+    Only reads the stored gold fact and customers, so backfills and merges into them count.
+    """
+    fact, customers = layers.read("gold", "fact_orders"), layers.read("gold", "dim_customers")
     built = {
         "gross_sales": reports.gross_sales(fact),
         "net_sales": reports.net_sales(fact),
@@ -462,5 +475,5 @@ def refresh_kpi_tables(spark: SparkSession, root: str) -> DataFrame:
         "product_performance": reports.product_performance(fact, 10),
         "customer_insights": reports.customer_insights(fact, customers),
     }
-    written = [([name], star.layers.overwrite(df, "gold", f"kpi_{name}")) for name, df in built.items()]
-    return counts_frame(spark, written, ["name"])
+    written = [([name], layers.overwrite(df, "gold", f"kpi_{name}")) for name, df in built.items()]
+    return counts_frame(layers.spark, written, ["name"])

@@ -1,8 +1,8 @@
 """Landing files of the order line feed: reading them with lineage, and loading new ones once.
 
-Landing files are header CSVs of the 13 order line columns. A file's lineage name is the tail of
-its path (by default the folder and file name, such as `landing/order_items_2025010109_000.csv`)
-and its arrival time is the file's modification time.
+Landing files are header CSVs of the 13 order line columns. A file's lineage name is its path from
+the landing folder's own name on, such as `landing/order_items_2025010109_000.csv`, subfolders
+included. Its arrival time is the file's modification time.
 
 Incremental loads append each run's new files as one folder under the bronze location. Spark's
 job commit writes the folder's `_SUCCESS` marker last, so a run stopped midway leaves a folder
@@ -13,6 +13,7 @@ record of loaded files is the bronze rows themselves, committed together with th
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,25 +38,27 @@ LANDING_CSV_OPTIONS = {
 RUN_PREFIX = "run="
 
 
-def lineage_name(path: Column, segments: int = 2) -> Column:
-    """The last `segments` parts of a file path, such as 'landing/order_items_1.csv'."""
-    pattern = r"([^/]+" + r"(?:/[^/]+)" * (segments - 1) + r")$"
-    return F.regexp_extract(path, pattern, 1)
+def lineage_name(spark: SparkSession, path: Column, folder: str) -> Column:
+    """The path of a file under `folder` from the folder's own name on."""
+    hpath, fs = _fs(spark, folder)
+    parts = F.split(F.regexp_replace(path, r"^([A-Za-z][\w+.-]*:)?(//[^/]*)?/+", ""), "/")
+    return F.array_join(F.slice(parts, max(1, fs.makeQualified(hpath).depth()), F.size(parts)), "/")
 
 
-def with_file_lineage(df: DataFrame, segments: int = 2) -> DataFrame:
-    """The 13 feed columns plus landing_file (path tail) and landed_at (file modification time)."""
+def with_file_lineage(df: DataFrame, folder: str) -> DataFrame:
+    """The 13 feed columns plus landing_file (path from `folder` on) and landed_at (modification time)."""
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     return df.select(
         *ORDER_LINE_COLUMNS,
-        lineage_name(F.col("_metadata.file_path"), segments).alias("landing_file"),
+        lineage_name(df.sparkSession, F.url_decode(encoded), folder).alias("landing_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
 
-def read_landing_files(spark: SparkSession, folder: str, segments: int = 2) -> DataFrame:
-    """All landing files under `folder` as feed rows with lineage."""
-    raw = spark.read.schema(ORDER_LINES).options(**LANDING_CSV_OPTIONS).csv(folder)
-    return with_file_lineage(raw, segments)
+def read_landing_files(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
+    """Landing files under `folder`, all or those of `paths`, as feed rows with lineage."""
+    raw = spark.read.schema(ORDER_LINES).options(**LANDING_CSV_OPTIONS).csv(paths or folder)
+    return with_file_lineage(raw, folder)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -85,18 +88,28 @@ def read_loaded(spark: SparkSession, location: str) -> DataFrame | None:
     return spark.read.parquet(*runs) if runs else None
 
 
-def ingest_new_files(spark: SparkSession, landing: str, location: str, segments: int = 2) -> DataFrame:
+def new_files(spark: SparkSession, landing: str, loaded: DataFrame | None) -> list[str]:
+    """Paths under `landing` whose rows are not in `loaded` yet. Lists the files without opening them."""
+    found = spark.read.format("binaryFile").load(landing).select("path")
+    found = found.withColumn("_name", lineage_name(spark, F.col("path"), landing))
+    if loaded is not None:
+        found = found.join(loaded.select(F.col("file_name").alias("_name")).distinct(), "_name", "left_anti")
+    # The reader takes paths as patterns, so characters with a meaning there are escaped.
+    return [re.sub(r"([\[\]{}*?\\])", r"\\\1", r["path"]) for r in found.select("path").collect()]
+
+
+def ingest_new_files(spark: SparkSession, landing: str, location: str) -> DataFrame:
     """Append every landing file not yet loaded to the bronze folder `location`, exactly once.
 
+    Files loaded before are not read again, and a run without new files writes nothing.
+
     Returns one row per loaded file (this run's and earlier ones): landing_file, landed_at and
     row_count.
     """
-    incoming = read_landing_files(spark, landing, segments)
-    loaded = read_loaded(spark, location)
-    if loaded is not None:
-        done = loaded.select(F.col("file_name").alias("_done")).distinct()
-        incoming = incoming.join(done, incoming["landing_file"] == done["_done"], "left_anti")
-    rows = incoming.select(
+    paths = new_files(spark, landing, read_loaded(spark, location))
+    if not paths:
+        return loaded_files(spark, location)
+    rows = read_landing_files(spark, landing, paths).select(
         *ORDER_LINE_COLUMNS,
         F.col("landing_file").alias("file_name"),
         F.current_timestamp().alias("ingested_timestamp"),

@@ -80,6 +80,11 @@ class Layers:
         df = self.spark.table(f"{layer}.{name}")
         return df.drop(BUCKET_COL) if BUCKET_COL in df.columns else df
 
+    def read_near(self, rows: DataFrame, bucket: Column, layer: str, name: str) -> DataFrame:
+        """Stored rows of a merged table in the range of buckets that `rows` fall into."""
+        found = bucket_range(rows.select(bucket.cast("long").alias(BUCKET_COL)))
+        return self.spark.table(f"{layer}.{name}").filter(found).drop(BUCKET_COL)
+
     def query(self, sql: str, **frames: DataFrame) -> DataFrame:
         """Run SQL over named DataFrames (as temp views) and stored tables."""
         for view, frame in frames.items():
@@ -88,11 +93,16 @@ class Layers:
 
     # -- writes ----------------------------------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table's rows (and schema) with `df`; return the stored table."""
+        """Replace a table's rows (and schema) with `df`; return the stored table.
+
+        Rows of one partition are brought together first, so that it gets a few large files instead
+        of one from every task.
+        """
         self.setup([layer])
         if self.exists(layer, name):
             self.drop(layer, name)
-        writer = df.write.mode("overwrite").format(self.fmt).option("path", self.location(layer, name))
+        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = rows.write.mode("overwrite").format(self.fmt).option("path", self.location(layer, name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{layer}.{name}")
@@ -146,6 +156,7 @@ class Layers:
         stored = self.spark.table(f"{layer}.{name}")
         (
             df.select(*stored.columns)
+            .hint("rebalance", *partition_by)
             .write.mode("overwrite")
             .format(self.fmt)
             .option("partitionOverwriteMode", "dynamic")
@@ -199,9 +210,11 @@ class Layers:
         if not self.exists(layer, name):
             self.overwrite(staged, layer, name, [BUCKET_COL])
             return self.read(layer, name)
+        staged = cut_lineage(staged)
         stored = self.spark.table(f"{layer}.{name}")
         touched = staged.select(BUCKET_COL).distinct()
-        old = stored.join(touched, BUCKET_COL, "left_semi").withColumn("_src", F.lit(1))
+        near = stored.filter(bucket_range(staged))
+        old = near.join(touched, BUCKET_COL, "left_semi").withColumn("_src", F.lit(1))
         new = staged.select(*stored.columns).withColumn("_src", F.lit(0))
         both = old.unionByName(new)
         order = [*prefer, F.col("_src").asc()]
@@ -209,7 +222,8 @@ class Layers:
         merged = both.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank", "_src")
         merged = cut_lineage(merged)
         (
-            merged.write.mode("overwrite")
+            merged.hint("rebalance", BUCKET_COL)
+            .write.mode("overwrite")
             .format(self.fmt)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COL)
@@ -220,5 +234,21 @@ class Layers:
         return self.read(layer, name)
 
 
+def bucket_range(rows: DataFrame) -> Column:
+    """A condition on the stored bucket, in literals, that lets a scan skip partitions `rows` do not touch.
+
+    Buckets below 0 (odd keys) and from 0 up are bounded apart, so that one odd key does not widen
+    the range to the whole table.
+    """
+    bucket = F.col(BUCKET_COL)
+    sides = [F.when(bucket < 0, bucket), F.when(bucket >= 0, bucket)]
+    ends = rows.agg(*[end(side) for side in sides for end in (F.min, F.max)]).first()
+    found = F.lit(False)
+    for low, high in (ends[:2], ends[2:]):
+        if low is not None:
+            found = found | bucket.between(low, high)
+    return found
+
+
 def scratch_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
