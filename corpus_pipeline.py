@@ -18,6 +18,10 @@ from tillroll.llm.quality import THRESHOLD, fit_quality, score_quality
 from tillroll.llm.substring_dedup import remove_repeats
 from tillroll.sources.scratch import Scratch
 
+PASSAGE_WORDS = 50  # repeated passages with more words are cut
+# The fewest bytes that more words can have in any language: a letter each and the spaces between them.
+PASSAGE_BYTES = 2 * PASSAGE_WORDS + 1
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the stored labels finds poor."""
@@ -36,8 +40,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts; every document stays."""
-    return remove_repeats(docs)
+    """Cut passages of over PASSAGE_WORDS words that occur more than once; every document stays."""
+    return remove_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -277,16 +277,25 @@ def to_cut() -> Column:
     return F.when(F.col("repeats").isNotNull(), F.col("text"))
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def wordy(text: bytes, spans, words: int) -> list:
+    """The spans of over `words` words, a word cut at the edge included, or of LENGTH bytes or more."""
+    count = lambda s: len(text[s["start"] : s["end"]].decode("utf-8", "ignore").split())
+    return [s for s in spans if s["end"] - s["start"] >= LENGTH or count(s) > words]
+
+
+def remove_repeats(documents: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """`documents` with the repeated passages cut out of `text`; n_chars, if there, is counted anew.
 
-    A character of which a passage covers only some bytes is removed whole.
+    A character of which a passage covers only some bytes is removed whole. With `words`, a stretch
+    covered by passages stays if it has no more words than that and is shorter than LENGTH.
     """
 
+    def rest(text: bytes, spans) -> str:
+        return cut(text, spans if words is None else wordy(text, spans, words)).decode("utf-8", "ignore")
+
     @F.pandas_udf("string")
     def kept(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        rest = (None if t is None else cut(t.encode(), s).decode("utf-8", "ignore") for t, s in zip(texts, spans))
-        return pd.Series(rest, dtype="object")
+        return pd.Series((None if t is None else rest(t.encode(), s) for t, s in zip(texts, spans)), dtype="object")
 
     found = with_repeats(documents, length)
     text = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(kept(to_cut(), "repeats"))
