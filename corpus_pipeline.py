@@ -31,12 +31,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    kept = join_near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept")
-    ).distinct()
-    found = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return found.select(*docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, since a doc_id may be NULL or delivered twice. Texts
+    without words are no near copies; of these, only rows with equal doc_id and text are one group.
+    """
+    rows = Scratch(spark).store("rows", docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = join_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("_group")
+    )
+    wordless = F.when(F.col("_group").isNull(), F.struct("doc_id", "_text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id", F.xxhash64("text").alias("_text")).join(groups, "_row").groupBy(
+        "_group", wordless.alias("_wordless")
+    ).agg(first.alias("_first")).select("_first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

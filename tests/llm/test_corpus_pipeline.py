@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import cut_repeated_passages
+from corpus_pipeline import cut_repeated_passages, keep_one_of_near_copies
 
 SCHEMA = "doc_id long, text string"
 
@@ -15,3 +15,20 @@ def test_passages_of_over_50_short_words_are_cut(spark):
     rows = [(1, f"1{over}2"), (2, f"3{over}4"), (3, f"1{upto}2"), (4, f"3{upto}4"), (5, f"5{single}6"), (6, f"7{single}8")]
     got = dict(cut_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA), "").collect())
     assert got == {1: "12", 2: "34", 3: rows[2][1], 4: rows[3][1], 5: "56", 6: "78"}
+
+
+def test_repeated_rows_and_null_ids_leave_one_whole_text(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    rows = [
+        (7, text("twice")), (7, text("twice")), (None, text("unnamed")), (None, text("unnamed") + " end"),
+        (9, text("named")), (None, text("named")), (3, text("named") + " end"), (7, text("other")), (None, text("alone")),
+        (1, None), (1, None), (2, None), (4, " "), (4, " "), (None, ""), (None, ""),
+    ]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    kept = keep_one_of_near_copies(spark, docs, "")
+    got = [tuple(r) for r in cut_repeated_passages(spark, kept, "").collect()]
+    unnamed = [r for r in got if r[1] and r[1].startswith("unnamed")]
+    assert len(unnamed) == 1 and unnamed[0] in rows
+    assert sorted(set(got) - set(unnamed), key=repr) == sorted(
+        [rows[0], rows[6], rows[7], rows[8], (1, None), (2, None), (4, " "), (None, "")], key=repr
+    ) and len(got) == 9
