@@ -40,5 +40,18 @@ def test_blocks_reach_aliases_and_allow_wins(spark):
                         8: "block", 9: "block", 10: "block"}
 
 
+def test_relative_targets_are_resolved(spark):
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    targets = ["/de/x", "//b.com/de/x", "../de/x", "./../../de/./x", "?de", "#de", "mailto:x@b.com", "/de/x?u=http://c.net/"]
+    rows = [(i, f"http://a{i}.net/p/q?r", (refresh if i % 2 else link).format(t)) for i, t in enumerate(targets)]
+    rows += [(8, "no host", link.format("/de/x")), (9, "http://a9.net", link.format("de/x"))]
+    aliases = [(10 + i, f"http://a{i}.net/de/x", "") for i in (0, 2, 3, 9)] + [
+        (11, "http://b.com/de/x", ""), (14, "http://a4.net/p/q?de", ""), (17, "http://a7.net/de/x?u=http://c.net/", ""),
+    ]
+    rules = [("block", f"a{i}.net", "/de/") for i in range(10)] + [("block", "b.com", "/de/")]
+    got = judged(spark, rows + aliases, rules=rules)
+    assert {k for k, v in got.items() if k < 10 and v[-1] == "block"} == {0, 1, 2, 3, 7, 9}
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}

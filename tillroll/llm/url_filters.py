@@ -64,16 +64,39 @@ def address_key(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(path_of(url), "/+$", ""), query)
 
 
+def resolved(base: Column, target: Column) -> Column:
+    """`target` as a browser on the page `base` reads it; NULL if it is relative and `base` has no host."""
+    site = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    scheme = F.regexp_extract(base, r"(?s)^(.*?:)//", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(base), r"(?s)^/(.*/)", 1))
+    full = F.when(F.startswith(target, F.lit("/")), target).otherwise(F.concat(folder, target))
+    steps = F.aggregate(
+        F.split(F.regexp_extract(full, r"^[^?#]*", 0), "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done).when(
+            step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        ).otherwise(F.concat(done, F.array(step))),
+    )
+    relative = (
+        F.when(F.startswith(target, F.lit("//")), F.concat(scheme, target))
+        .when(F.startswith(target, F.lit("#")), base)
+        .when(F.startswith(target, F.lit("?")), F.concat(site, path_of(base), target))
+        .otherwise(F.concat(site, F.array_join(steps, "/"), F.regexp_extract(full, r"(?s)[?#].*", 0)))
+    )
+    return F.when(F.rlike(target, F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*:")), target).when(site != "", relative)
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """(source, target) of the canonical links and refresh redirects in the pages' HTML.
 
-    Only absolute addresses are taken; a page declares at most one canonical address and one redirect.
+    Relative targets are resolved against the page's own address; a page declares at most one canonical
+    address and one redirect.
     """
     link = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
     refresh = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
     targets = F.array(F.regexp_extract("html", link, 1), F.regexp_extract("html", refresh, 1))
-    found = pages.select(F.col("url").alias("source"), F.explode(targets).alias("target"))
-    return found.filter(F.contains("target", F.lit("://")))
+    found = pages.select(F.col("url").alias("source"), F.explode(targets).alias("target")).filter("target != ''")
+    absolute = found.select("source", resolved(F.col("source"), F.col("target")).alias("target"))
+    return absolute.filter(F.contains("target", F.lit("://")))
 
 
 def judge_pages(
