@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import zlib
 
 from tillroll.llm.warc import derive_records, digest, html_text, write_warc
 
@@ -48,5 +49,25 @@ def test_records_and_files(spark, scratch):
     assert read == 9
 
 
+def test_encoded_payloads_give_their_text(spark):
+    page = PAGE.encode()
+    chunked = lambda b: b"%x;own=1\r\n%s\r\n%X\r\n%s\r\n0\r\n\r\n" % (9, b[:9], len(b) - 9, b[9:])
+    zipped, raw = gzip.compress(page), zlib.compressobj(wbits=-15)
+    sent = [  # made-up responses, each coded as its headers say; the last four were stored decoded
+        ("Transfer-Encoding: chunked", chunked(page)), ("Content-Encoding: gzip", zipped),
+        ("Content-Encoding: deflate", zlib.compress(page)), ("Content-Encoding: deflate", raw.compress(page) + raw.flush()),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(zipped)),
+        ("Content-Encoding: gzip", page), ("Transfer-Encoding: chunked", page),
+        ("Content-Encoding: deflate", page), ("Content-Encoding: br", page),
+    ]
+    rows = [(str(i), "u", None, None, f"HTTP/1.1 200 OK\r\n{h}\r\n\r\n".encode() + b, None) for i, (h, b) in enumerate(sent)]
+    rows.append(("br", "u", None, None, b"HTTP/1.1 200 OK\r\nContent-Encoding: br\r\n\r\n\x0b\x02", None))
+    got = {(r.refers_to, r.type): r.block for r in derive_records(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {k: v for k, v in got.items() if k[1] == "conversion"} == {
+        (str(i), "conversion"): html_text(PAGE) for i in range(len(sent))
+    }
+    assert all(f"source-payload-digest: {digest(b)}" in got[str(i), "metadata"] for i, (_, b) in enumerate(sent))
+
+
 def test_empty_table(spark):
     assert derive_records(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,7 +1,8 @@
 """Records derived from WARC responses: linked metadata and plain-text conversions.
 
 Every response gives a `metadata` record with its HTTP headers and source digests, and a `conversion`
-record with the page's text if it is text or HTML. Both name the response in `WARC-Refers-To`. Record
+record with the page's text if it is text or HTML. Text is taken from the decoded payload, digests from the
+stored bytes. Both name the response in `WARC-Refers-To`. Record
 ids follow from the response's id, so deriving the same response again gives the same records.
 """
 
@@ -12,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,6 +30,9 @@ BREAKS = re.compile(
     r"header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
 )
 TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+UNREAD = ("br", "zstd", "compress", "x-compress")  # codings that Python's own library cannot undo
+CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")  # in compressed data, but not in text stored decoded
 
 
 def digest(block: bytes) -> str:
@@ -54,8 +59,58 @@ def split_response(block: bytes) -> tuple[dict[str, str], str, bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in named}, "\r\n".join(lines), payload
 
 
+def unchunked(payload: bytes) -> bytes:
+    """The data of a chunked payload, as far as it came; one stored without chunk sizes stays."""
+    parts, at = [], 0
+    while size := CHUNK.match(payload, at):
+        at = size.end() + int(size[1], 16)
+        parts.append(payload[size.end() : at])
+        if not parts[-1]:
+            break
+        at += 2  # the line end after the data
+    return b"".join(parts) if parts else payload
+
+
+def inflated(payload: bytes, coding: str) -> bytes:
+    """The data of a gzip or deflate payload, as far as it came; one stored decoded stays."""
+    if coding == "deflate":
+        for form in (zlib.MAX_WBITS, -zlib.MAX_WBITS):  # some servers leave out the zlib header
+            member = zlib.decompressobj(form)
+            try:
+                data = member.decompress(payload)
+            except zlib.error:
+                continue
+            if data or member.eof:
+                return data
+        return payload
+    parts, rest = [], payload
+    while rest.startswith(b"\x1f\x8b"):
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        parts.append(member.decompress(rest))
+        rest = member.unused_data
+    return b"".join(parts) if parts else payload
+
+
+def decoded(headers: dict[str, str], payload: bytes) -> bytes | None:
+    """The payload without its transfer and content codings; None if it is damaged or in one of UNREAD."""
+    named = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower().split(",")
+    for coding in reversed([name.strip() for name in named]):
+        if coding == "chunked":
+            payload = unchunked(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            try:
+                payload = inflated(payload, coding)
+            except zlib.error:
+                return None
+        elif coding in UNREAD and CONTROL.search(payload):
+            return None
+    return payload
+
+
 def payload_text(headers: dict[str, str], payload: bytes) -> str | None:
-    """The payload as plain text; None if it is neither HTML nor text."""
+    """The payload as plain text; None if it is neither HTML nor text, or cannot be decoded."""
+    if (payload := decoded(headers, payload)) is None:
+        return None
     kind = headers.get("content-type", "text/html").lower()
     charset = re.search(r"charset\s*=\s*[\"']?([\w.:-]+)", kind)
     try:
