@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import random
+
+import numpy as np
+from tokenizers import Tokenizer
+
+import corpus_pipeline
 from corpus_pipeline import cut_repeated_passages, keep_one_of_near_copies
 
 SCHEMA = "doc_id long, text string"
@@ -32,3 +39,27 @@ def test_repeated_rows_and_null_ids_leave_one_whole_text(spark):
     assert sorted(set(got) - set(unnamed), key=repr) == sorted(
         [rows[0], rows[6], rows[7], rows[8], (1, None), (2, None), (4, " "), (None, "")], key=repr
     ) and len(got) == 9
+
+
+def test_all_stages_leave_tokens_of_the_clean_documents(spark, tmp_path):
+    draw = random.Random(3)
+    words = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "nrstl"]
+    text = lambda n: " ".join(draw.choice(words) for _ in range(n)).capitalize() + "."
+    good = {i: " ".join(text(draw.randint(6, 12)) for _ in range(10)) for i in range(60)}
+    poor = {100 + i: "$$$ buy !!! " * draw.randint(5, 30) + text(3) for i in range(60)}  # made up: junk
+    item = text(30)
+    docs = {**good, **poor, 200: good[0] + " End.", 201: good[1][:200] + " " + item + " " + text(20)}
+    rows = [(i, t, len(t), "own") for i, t in docs.items()]
+    spark.createDataFrame(rows, SCHEMA + ", n_chars int, score string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i < 100), 0) for i in (*good, *poor)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r.doc_id: np.frombuffer(r.ids, "<u4") for r in pieces}
+    assert set(good) - {0, 1} <= set(ids) and not set(ids) & {*poor, 200, 201}
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for doc_id in set(good) - {0, 1}:
+        assert ids[doc_id].tolist() == [*plain.encode(good[doc_id], add_special_tokens=False).ids, 1]
+    for r in pieces:
+        assert len(r.ids) == 4 * r.length

@@ -77,3 +77,24 @@ def test_repeated_rows_and_empty_table(spark):
     got = join_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 5), (2, 2), (5, 5), (5, 5)]
     assert join_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_more_near_copies_make_more_groups_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL_SETS", 20)
+    monkeypatch.setattr(jaccard_join, "GROUP_SETS", 40)
+    rows, connect_cells = [], jaccard_join._connect_cells
+
+    def counted(cells, texts, table):
+        rows.append((cells.count(), cells.groupBy("host", "part", "other").count().agg({"count": "max"}).first()[0] or 0))
+        return connect_cells(cells, texts, table)
+
+    monkeypatch.setattr(jaccard_join, "_connect_cells", counted)
+    common, most = " ".join(f"word{i}" for i in range(200)), []
+    for n in (200, 800):
+        rows.clear()
+        near = spark.createDataFrame([(i, f"{common} own{i}", "") for i in range(n)], SCHEMA)
+        assert {r.component_id for r in join_near_duplicates(near).collect()} == {0}
+        total = sum(r[0] for r in rows)
+        assert total < 2 * n
+        most.append(max(r[1] for r in rows))
+    assert max(most) <= 2 * 20 + 10

@@ -28,7 +28,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     documents = spark.createDataFrame([(i, t, len(t), "own") for i, t, _ in made], SCHEMA)
     labels = spark.createDataFrame([(i, int(good)) for i, _, good in made] + [(None, 1), (5, None)], "doc_id long, quality int")
     model = fit_quality(documents, labels)
-    scored = score_quality(documents.drop("score"), model).join(labels, "doc_id").filter(held_out(F.col("doc_id")))
+    scored = score_quality(documents, model).join(labels, "doc_id").filter(held_out(F.col("doc_id")))
     right = [(r.score >= THRESHOLD) == bool(r.quality) for r in scored.collect() if r.quality is not None]
     assert len(right) > 100 and sum(right) >= 0.97 * len(right)
 

@@ -133,7 +133,8 @@ def link_classes(classes: DataFrame, least: float) -> DataFrame:
     cells = placed.join(sizes, ["space", "bucket"]).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), parts - 1))
     ).select("*", F.least("own", "other").alias("part"), F.greatest("own", "other").alias("pair")).drop("other", "count")
-    groups = max(1, placed.count() // GROUP_ROWS)
+    # Counted after copying, so that a crowded bucket makes more groups and not larger ones.
+    groups = 1 + (sizes.agg(F.sum(F.col("count") * parts)).first()[0] or 0) // GROUP_ROWS
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         keys = ["space", "bucket", "part", "other"]
@@ -144,7 +145,9 @@ def link_classes(classes: DataFrame, least: float) -> DataFrame:
     together = cells.withColumnRenamed("pair", "other").withColumn(
         "group", F.pmod(F.xxhash64("space", "bucket", "part", "other"), F.lit(groups))
     )
-    return together.groupBy("group").applyInPandas(compare, "class_id long, links long, root long")
+    links = scratch.store("links", together.groupBy("group").applyInPandas(compare, "class_id long, links long, root long"))
+    scratch.drop("placed")
+    return links
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
@@ -165,7 +168,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
         F.min("vec_id").alias("smallest"), F.count(F.lit(1)).alias("copies"),
         F.any_value("space").alias("space"), F.any_value("embedding").alias("embedding"),
     ))
-    links = scratch.store("links", link_classes(classes.select("space", "class_id", "copies", "embedding"), least))
+    links = link_classes(classes.select("space", "class_id", "copies", "embedding"), least)
     roots = connected_components(links.select("class_id", "root"))
     counts = links.groupBy("class_id").agg(F.sum("links").alias("links"))
     grouped = classes.select("class_id", "smallest", "copies").join(counts, "class_id", "left").join(

@@ -10,8 +10,10 @@ The rest are brought together where they share one, in cells of bounded size, an
   counted once for all sets below.
 * A subtree is left as soon as the shingles that remain below it cannot make up the missing overlap.
 
-Sets are only probed while they may still connect two groups, so a large group of near copies costs
-a few walks and not all its pairs. Equal sets are one class and take part once.
+Sets are only probed while they may still connect two groups, so a cell of near copies costs a few
+walks and not all its pairs. Sets that meet in crowds are first dealt into cells that each hold the
+crowd's first set as well. Only those that no cell connects to it are then compared with the whole
+crowd, cell by cell. Equal sets are one class and take part once.
 """
 
 from __future__ import annotations
@@ -21,10 +23,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.counters import SLICES, Counter, how_common, summed
+from tillroll.llm.counters import SLICES, Counter, how_common, is_marked, marked, summed
 from tillroll.llm.hashing import mix, text_blocks, word_hashes
 from tillroll.operators.components import connected_components
 from tillroll.sources.scratch import Scratch
@@ -194,11 +196,11 @@ def connect(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _join_cells(table):
+    """Connects the sets of each cell; `free` are those that are not connected to the crowd's first set."""
+
     def join(frame: pd.DataFrame) -> pd.DataFrame:
-        edges = []
+        found = []
         for _, cell in frame.groupby(["host", "part", "other"], sort=False):
-            if len(cell) < 2:
-                continue
             hashes = [np.frombuffer(s, "uint64") for s in cell["shingles"]]
             every, number = np.unique(np.concatenate(hashes), return_inverse=True)
             rank = np.empty(len(every), "uint32")
@@ -206,8 +208,9 @@ def _join_cells(table):
             sets = [np.sort(s) for s in np.split(rank[number], np.cumsum([len(h) for h in hashes])[:-1])]
             group, ids = connect(sets), cell["set_id"].to_numpy()
             first = ids[np.unique(group, return_index=True)[1]][np.unique(group, return_inverse=True)[1]]
-            edges.append(pd.DataFrame({"a": ids, "b": first})[ids != first])
-        return pd.concat(edges) if edges else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+            free = ~np.isin(group, group[ids == cell["host"].to_numpy()])
+            found.append(pd.DataFrame({"host": cell["host"], "a": ids, "b": first, "free": free})[free | (ids != first)])
+        return pd.concat(found)
 
     return join
 
@@ -221,7 +224,7 @@ def _wanted_sets(wanted):
             ids, sets = [], []
             for _, shingles in shingle_sets(batch.column("text")):
                 own = set_id(shingles)
-                if own not in seen and how_common(wanted.value, np.array([own]).view("uint64"))[0]:
+                if own not in seen and is_marked(wanted.value, np.array([own]).view("uint64"))[0]:
                     seen.add(own)
                     ids.append(own)
                     sets.append(shingles.tobytes())
@@ -233,11 +236,23 @@ def _wanted_sets(wanted):
     return emit
 
 
-def _count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counter = Counter()
-    for batch in batches:
-        counter.add(batch["set_id"].to_numpy().view("uint64"))
-    yield pd.DataFrame(counter.slices(), columns=["slice", "counts"])
+def _connect_cells(cells: DataFrame, texts: DataFrame, table) -> DataFrame:
+    """Compare the sets of each cell (host, part, other, set_id, a stored table): see `_join_cells`."""
+    wanted = texts.sparkSession.sparkContext.broadcast(marked(cells.select("set_id")))
+    sets = texts.mapInArrow(_wanted_sets(wanted), "set_id long, shingles binary")
+    filled = cells.join(sets.groupBy("set_id").agg(F.any_value("shingles").alias("shingles")), "set_id")
+    groups = 1 + cells.count() // GROUP_SETS
+    return filled.withColumn("group", F.pmod(F.xxhash64("host", "part", "other"), F.lit(groups))).groupBy(
+        "group"
+    ).applyInPandas(_join_cells(table), "host long, a long, b long, free boolean")
+
+
+def _dealt(sets: DataFrame, own: Column, copies: Column, cross: bool = False) -> DataFrame:
+    """Cells for sets that have one number of their own and meet all numbers of the other side."""
+    names = ["other", "part"] if cross else ["part", "other"]
+    return sets.withColumn(names[0], own).withColumn(names[1], F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))).select(
+        "host", "set_id", "part", "other"
+    )
 
 
 def join_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -267,19 +282,21 @@ def join_near_duplicates(documents: DataFrame) -> DataFrame:
         rows.groupBy("set_id").agg(F.max("n_shingles").alias("n")), "set_id"
     ).filter("shared >= floor(3 * n / 32) + 1")
     hosts = scratch.store("hosts", met.select("host", "set_id").join(enough.select("set_id"), "set_id", "left_semi"))
-    wanted = spark.sparkContext.broadcast(summed(hosts.select("set_id").mapInPandas(_count_ids, SLICES)))
-    sets = only_text.mapInArrow(_wanted_sets(wanted), "set_id long, shingles binary")
-
-    split = F.ceil(F.col("count") / CELL_SETS)
-    own = F.pmod(F.xxhash64("set_id"), split)
-    cells = hosts.join(hosts.groupBy("host").count(), "host").withColumn("own", own).withColumn(
-        "with", F.explode(F.sequence(F.lit(0), split - 1))
-    ).select("host", "set_id", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"))
-    groups = 1 + hosts.count() // GROUP_SETS
-    filled = cells.join(sets.groupBy("set_id").agg(F.any_value("shingles").alias("shingles")), "set_id")
-    links = filled.withColumn("group", F.pmod(F.xxhash64("host", "part", "other"), F.lit(groups))).groupBy(
-        "group"
-    ).applyInPandas(_join_cells(table), "a long, b long")
+    crowds = hosts.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / CELL_SETS).alias("parts"))
+    among = lambda n: F.pmod(F.xxhash64("set_id"), n)
+    # The crowd's first set goes to every cell, each other set to one.
+    with_first = hosts.join(crowds, "host").withColumn("part", F.explode(
+        F.when(F.col("set_id") == F.col("host"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(among(F.col("parts"))))
+    )).select("host", "set_id", "part", F.lit(0).cast("long").alias("other"))
+    near_first = scratch.store("near_first", _connect_cells(scratch.store("cells", with_first), only_text, table))
+    free = near_first.filter("free").select("host", F.col("a").alias("set_id")).join(crowds.filter("parts > 1"), "host").filter("set_id != host")
+    apart = free.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / CELL_SETS).alias("free_parts"))
+    crowded = hosts.join(crowds, "host").join(apart, "host")
+    again = _dealt(free.join(apart, "host"), among(F.col("free_parts")), F.col("parts")).unionByName(
+        _dealt(crowded, among(F.col("parts")), F.col("free_parts"), cross=True)
+    )
+    rest = _connect_cells(scratch.store("cells_again", again.distinct()), only_text, table)
+    links = near_first.unionByName(rest).select("a", "b")
 
     linked = connected_components(links)
     grouped = rows.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("smallest")).join(
@@ -288,9 +305,11 @@ def join_near_duplicates(documents: DataFrame) -> DataFrame:
     smallest = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
     by_set = grouped.join(smallest, "component").select("set_id", "component_id")
     with_words = rows.filter("n_shingles > 0").join(by_set, "set_id").select("doc_id", "n_shingles", "component_id")
-    return with_words.unionByName(
+    result = scratch.store("joined", with_words.unionByName(
         rows.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    )
+    ))
+    scratch.drop("described", "met", "hosts", "cells", "near_first", "cells_again")
+    return result
 
 
 def documents_joined(spark: SparkSession, root: str) -> DataFrame:

@@ -169,13 +169,16 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         turn, within = np.divmod(number - first[rule], each[rule])
         return pd.DataFrame({"sequence_id": sequence[rule] + turn, "offset": offset[rule] + within * size})
 
-    ranked = number_within(pieces, "length", pieces.columns, "_rank")
+    ranked = number_within(pieces, "length", [c for c in pieces.columns if c != "ids"], "_rank")
     return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.*")
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize, cut and pack documents: one row per piece with its sequence and offset."""
-    return pack(Scratch(documents.sparkSession).store("pieces", token_pieces(documents, tokenizer, capacity)), capacity)
+def pack_documents(
+    documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False
+) -> DataFrame:
+    """Tokenize, cut and pack documents: one row per piece with its sequence and offset, and its ids if asked for."""
+    pieces = token_pieces(documents, tokenizer, capacity, with_ids=with_ids)
+    return pack(Scratch(documents.sparkSession).store("pieces", pieces), capacity)
 
 
 def documents_packed(spark: SparkSession, root: str) -> DataFrame:

@@ -96,9 +96,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = TRAININ
 def score_quality(documents: DataFrame, model) -> DataFrame:
     """Add `score`, from 0 to 1: how likely the text is good.
 
-    Takes text (NULL counts as empty) and n_chars (NULL: counted); all columns stay. Without a model
-    every text scores 0.5. Columns starting with an underscore are reserved.
+    Takes text (NULL counts as empty) and n_chars (NULL: counted); all columns stay, but for an earlier
+    `score`, which is replaced. Without a model every text scores 0.5. Columns starting with an
+    underscore are reserved.
     """
+    documents = documents.drop("score")
     if model is None:
         return documents.withColumn("score", F.lit(0.5))
     kept = documents.select(F.struct(*documents.columns).alias("_row"), "text", "n_chars")

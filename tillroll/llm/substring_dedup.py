@@ -8,8 +8,8 @@ equal are first brought together:
 1. Each 400-byte string has an anchor in it, the place whose next bytes have the smallest hash. It also
    holds at least half a string's length on one side of the anchor. Equal strings have the same bytes
    there. Neighbouring strings mostly share their anchor and side, so these stand for a stretch of text.
-2. Stretches are counted by anchor and content. One that occurs twice is repeated as a whole, and one
-   whose anchor occurs once is unique.
+2. Anchors are counted, and only stretches whose anchor occurs twice are kept. Those are counted by
+   content: one that occurs twice is repeated as a whole.
 3. The others are sorted together by anchor, in batches of bounded size, each with the difference-cover
    algorithm, and neighbours with equal 400-byte prefixes are marked.
 """
@@ -22,10 +22,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.counters import SLICES, Counter, how_common, summed
+from tillroll.llm.counters import is_marked, marked
 from tillroll.llm.hashing import BLOCK_BYTES, BYTE_VALUES, mix, powers, text_blocks
 from tillroll.llm.suffixes import suffix_array
 from tillroll.sources.scratch import Scratch
@@ -110,12 +110,24 @@ def _pieces(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray
             yield row, at, piece, np.array([0, len(piece)])
 
 
-def _find_stretches(length: int):
+def _find_anchors(length: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in _pieces(batch.column("text"), length):
+                yield pa.RecordBatch.from_arrays([pa.array(stretches(data, offsets, length)[3].view("int64"))], ["anchor"])
+
+    return find
+
+
+def _find_stretches(length: int, wanted):
+    """The places of the stretches whose anchor may be wanted."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("text_id").to_numpy()
             for row, at, data, offsets in _pieces(batch.column("text"), length):
-                text, start, end, anchor, content = stretches(data, offsets, length)
+                found = stretches(data, offsets, length)
+                text, start, end, anchor, content = (x[is_marked(wanted.value, found[3])] for x in found)
                 begin = start - offsets[text] + at
                 columns = [ids[row + text], begin, begin + end - start, anchor.view("int64"), content.view("int64")]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_id", "start", "end", "anchor", "content"])
@@ -123,13 +135,6 @@ def _find_stretches(length: int):
     return find
 
 
-def _count_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counter = Counter()
-    for batch in batches:
-        counter.add(batch["anchor"].to_numpy().view("uint64"))
-    yield pd.DataFrame(counter.slices(), columns=["slice", "counts"])
-
-
 def _read_stretches(length: int, wanted):
     """The bytes of the stretches whose anchor may be wanted, once per task."""
 
@@ -138,7 +143,7 @@ def _read_stretches(length: int, wanted):
         for batch in batches:
             for _, _, data, offsets in _pieces(batch.column("text"), length):
                 _, start, end, anchor, content = stretches(data, offsets, length)
-                keep = np.flatnonzero(how_common(wanted.value, anchor) > 0)
+                keep = np.flatnonzero(is_marked(wanted.value, anchor))
                 keep = [k for k in keep[np.unique(content[keep], return_index=True)[1]] if int(content[k]) not in seen]
                 seen.update(content[keep].tolist())
                 yield pa.RecordBatch.from_arrays(
@@ -215,13 +220,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     as an occurrence. Texts without a repeated passage are left out.
     """
     spark, scratch = texts.sparkSession, Scratch(texts.sparkSession)
+    anchors = texts.select("text").mapInArrow(_find_anchors(length), "anchor long")
+    twice = scratch.store("twice", anchors.groupBy("anchor").count().filter("count > 1").select("anchor"))
     found = scratch.store("stretches", texts.mapInArrow(
-        _find_stretches(length), "text_id long, start long, end long, anchor long, content long"
+        _find_stretches(length, spark.sparkContext.broadcast(marked(twice))),
+        "text_id long, start long, end long, anchor long, content long",
     ))
     contents = scratch.store("contents", found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies")))
     mixed = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).filter("contents > 1")
     mixed = scratch.store("mixed", mixed)
-    wanted = spark.sparkContext.broadcast(summed(mixed.select("anchor").mapInPandas(_count_anchors, SLICES)))
+    wanted = spark.sparkContext.broadcast(marked(mixed.select("anchor")))
     read = texts.select("text").mapInArrow(_read_stretches(length, wanted), "anchor long, content long, bytes binary")
     split = F.ceil(F.col("contents") / PART_STRETCHES)
     own = F.pmod(F.xxhash64("content"), split)
@@ -230,7 +238,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     ).withColumn("with", F.explode(F.sequence(F.lit(0), split - 1))).select(
         "anchor", "content", "bytes", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other")
     )
-    groups = 1 + (mixed.agg(F.sum("contents")).first()[0] or 0) // GROUP_STRETCHES
+    # A crowded anchor's stretches go to as many cells as it has parts.
+    groups = 1 + (mixed.agg(F.sum(F.col("contents") * split)).first()[0] or 0) // GROUP_STRETCHES
     partly = cells.withColumn("group", F.pmod(F.xxhash64("anchor", "part", "other"), F.lit(groups))).groupBy(
         "group"
     ).applyInPandas(_sort_batches(length), f"anchor long, content long, spans {SPANS}")
@@ -241,16 +250,15 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         "text_id", "start", F.explode(F.coalesce("spans", whole)).alias("span")
     )
     placed = spans.select("text_id", (F.col("start") + F.col("span.start")).alias("start"), (F.col("start") + F.col("span.end")).alias("end"))
-    joined = F.aggregate(
-        F.sort_array(F.collect_set(F.struct("start", "end"))), F.array().cast(SPANS),
-        lambda done, x: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= x["start"]),
-            F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(
-                F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], x["end"]).alias("end")
-            ))),
-        ).otherwise(F.concat(done, F.array(x))),
-    )
-    return placed.groupBy("text_id").agg(joined.alias("spans"))
+    in_order = Window.partitionBy("text_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = placed.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    joined = apart.withColumn("span", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "text_id", "span"
+    ).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    result = scratch.store("spans", joined.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    scratch.drop("twice", "stretches", "contents", "mixed")
+    return result
 
 
 def with_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:

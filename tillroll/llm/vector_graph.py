@@ -182,11 +182,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     points = scratch.store("points", listed.groupBy("embedding").agg(
         F.min("vec_id").alias("class_id"), F.sort_array(F.collect_list("vec_id")).alias("vec_ids")
     ).withColumn("size", F.size("embedding")))
-    # One row per vector length; its number of shards and of query blocks.
+    # Building a graph takes long for its few bytes, so the shards are spread over tasks by number, not size.
+    tasks = 4 * (points.count() // shard_rows + 1)
     shards = points.groupBy("size").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("shards"))
     graphs = scratch.store("graphs", points.join(shards, "size").withColumn(
         "shard", F.pmod(F.xxhash64("class_id"), "shards").cast("int")
-    ).select("size", "shard", "class_id", "embedding").groupBy("size", "shard").applyInPandas(
+    ).select("size", "shard", "class_id", "embedding").repartition(tasks, "size", "shard").groupBy("size", "shard").applyInPandas(
         _graph_of_shard, "size int, shard int, members binary, vectors binary, links binary"
     ))
 
