@@ -1,7 +1,7 @@
 """The documents table made ready for training: filtered, deduplicated, decontaminated and packed.
 
 Each stage takes the documents that the stage before it kept. `run` writes every stage's result to the
-cluster's shared checkpoint folder and reads it back, so a failed stage can start again from there.
+cluster's shared checkpoint folder and reads it back, so that a lost executor costs only its own tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the stored labels finds poor."""
     stored = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = fit_quality(stored, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model).filter((F.col("score") >= THRESHOLD) | F.lit(model is None)).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text", "n_chars")
+    good = score_quality(whole, model).filter((F.col("score") >= THRESHOLD) | F.lit(model is None))
+    return good.select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +62,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Tokenize the documents and pack them into training sequences.
+
+    One row per piece of a document: its place (sequence_id, offset) and its token `ids`, as little-endian
+    32-bit numbers. The pieces of a sequence, joined by offset, are what a model reads.
+    """
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
