@@ -56,10 +56,10 @@ def test_all_stages_leave_tokens_of_the_clean_documents(spark, tmp_path):
     spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    ids = {r.doc_id: np.frombuffer(r.ids, "<u4") for r in pieces}
+    ids = {r.doc_id: np.frombuffer(r.ids, "<u2") for r in pieces}
     assert set(good) - {0, 1} <= set(ids) and not set(ids) & {*poor, 200, 201}
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for doc_id in set(good) - {0, 1}:
         assert ids[doc_id].tolist() == [*plain.encode(good[doc_id], add_special_tokens=False).ids, 1]
     for r in pieces:
-        assert len(r.ids) == 4 * r.length
+        assert len(r.ids) == 2 * r.length

@@ -76,7 +76,7 @@ def test_ids_are_the_tokenizers_own(spark):
     assert sorted((r.doc_id or -1, r.piece, r.start, r.length, r.ids_crc32) for r in got) == sorted(want)
     assert filled([(r.sequence_id, r.offset, r.length) for r in got], 4096)
     kept = token_pieces(frame, TOKENIZER, with_ids=True).filter("doc_id = 1").first()
-    assert kept.ids == b"\1\0\0\0"
+    assert kept.ids == b"\1\0"
 
 
 def test_forgotten_words_are_encoded_again(monkeypatch):

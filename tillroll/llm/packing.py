@@ -89,12 +89,14 @@ def token_pieces(
     """Tokenize doc_id and text, end every document with `end_id` and cut those over `capacity`.
 
     Returns one row per piece: doc_id, piece, start, length, ids_crc32 and, if asked for, the ids as
-    little-endian 32-bit numbers. A NULL text counts as empty. `tokenizer` is a file that every machine has.
+    little-endian numbers, of 16 bits where the vocabulary allows and else of 32. A NULL text counts as
+    empty. `tokenizer` is a file that every machine has.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = word_ids(tokenizer).encode
+        small = word_ids(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 > end_id
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -102,7 +104,8 @@ def token_pieces(
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, part) if with_ids else row)
+                    kept = np.frombuffer(part, "<u4").astype("<u2").tobytes() if small else part
+                    rows.append((*row, kept) if with_ids else row)
             out = pd.DataFrame(rows, columns=[*(c.split()[0] for c in PIECES.split(", ")), *["ids"] * with_ids])
             yield out.astype({"doc_id": "Int64"})
 
@@ -169,7 +172,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         turn, within = np.divmod(number - first[rule], each[rule])
         return pd.DataFrame({"sequence_id": sequence[rule] + turn, "offset": offset[rule] + within * size})
 
-    ranked = number_within(pieces, "length", [c for c in pieces.columns if c != "ids"], "_rank")
+    ranked = number_within(pieces, "length", pieces.columns, "_rank")
     return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.*")
 
 
@@ -177,8 +180,12 @@ def pack_documents(
     documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False
 ) -> DataFrame:
     """Tokenize, cut and pack documents: one row per piece with its sequence and offset, and its ids if asked for."""
-    pieces = token_pieces(documents, tokenizer, capacity, with_ids=with_ids)
-    return pack(Scratch(documents.sparkSession).store("pieces", pieces), capacity)
+    scratch, pieces = Scratch(documents.sparkSession), token_pieces(documents, tokenizer, capacity, with_ids=with_ids)
+    if not with_ids:
+        return pack(scratch.store("pieces", pieces), capacity)
+    # The pieces are placed without their ids, which so move only once.
+    stored = scratch.store("pieces", pieces.withColumn("_row", F.monotonically_increasing_id()))
+    return pack(stored.drop("ids"), capacity).join(stored.select("_row", "ids"), "_row").drop("_row")
 
 
 def documents_packed(spark: SparkSession, root: str) -> DataFrame:
