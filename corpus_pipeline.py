@@ -65,7 +65,7 @@ def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Tokenize the documents and pack them into training sequences.
 
     One row per piece of a document: its place (sequence_id, offset) and its token `ids`, as little-endian
-    32-bit numbers. The pieces of a sequence, joined by offset, are what a model reads.
+    16-bit numbers. The pieces of a sequence, joined by offset, are what a model reads.
     """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
 
