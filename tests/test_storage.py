@@ -170,3 +170,44 @@ def test_replace_fact_dates_empties_dates_without_new_rows(spark, layers):
     fresh = spark.createDataFrame([fact_row(d1, "a2")], cols)
     out = merge.replace_fact_dates(layers, fresh, [d1, d2], "gold", "backfill_t")
     assert sorted(r.transaction_id for r in out.collect()) == ["a2"]
+
+
+def rows_in(table) -> list[tuple]:
+    return sorted((tuple(r) for r in table.collect()), key=repr)
+
+
+def test_a_refresh_that_fails_leaves_the_old_table(spark, layers):
+    layers.overwrite(spark.createDataFrame([(1, "x")], "a int, b string"), "gold", "kept_t")
+    for failing in ("SELECT raise_error('stop') AS a FROM gold.kept_t", "SELECT missing FROM gold.kept_t"):
+        with pytest.raises(Exception, match="stop|missing"):
+            layers.table_from_query(failing, "gold", "kept_t")
+        assert rows_in(layers.read("gold", "kept_t")) == [(1, "x")]
+    out = layers.table_from_query("SELECT a + 1 AS c FROM gold.kept_t UNION ALL SELECT a FROM more", "gold", "kept_t", more=layers.read("gold", "kept_t"))
+    assert out.columns == ["c"] and rows_in(out) == [(1,), (2,)]
+    assert not spark.catalog.tableExists("more")
+
+
+def test_roll_back_restores_rows_and_columns(spark, layers):
+    good = spark.createDataFrame([(1, "x"), (1, "x")], "a int, b string")
+    layers.overwrite(good, "gold", "back_t", ["b"])
+    with pytest.raises(ValueError, match="no earlier state"):
+        layers.roll_back("gold", "back_t")
+    layers.overwrite(spark.createDataFrame([(5,)], "a int"), "gold", "back_t")
+    layers.publish_view("SELECT count(*) AS n FROM gold.back_t", "gold", "back_v")
+    restored = layers.roll_back("gold", "back_t")
+    assert restored.columns == ["a", "b"] and rows_in(restored) == [(1, "x"), (1, "x")]
+    assert spark.table("gold.back_v").first().n == 2
+    assert rows_in(layers.roll_back("gold", "back_t")) == [(5,)]
+    for n in range(3):
+        layers.overwrite(spark.createDataFrame([(n,)], "a int"), "gold", "back_t")
+    assert rows_in(layers.roll_back("gold", "back_t")) == [(1,)]
+
+
+def test_a_refresh_that_fails_while_writing_does_not_leave_half_a_former_state(spark, layers):
+    for n in range(2):
+        layers.overwrite(spark.createDataFrame([(n,)], "a int"), "gold", "half_t")
+    with pytest.raises(Exception, match="stop"):
+        layers.overwrite(spark.range(9).selectExpr("if(id = 8, raise_error('stop'), id) AS a"), "gold", "half_t")
+    assert rows_in(layers.read("gold", "half_t")) == [(1,)]
+    with pytest.raises(ValueError, match="no earlier state"):
+        layers.roll_back("gold", "half_t")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 from tillroll.functions.lookups import INR_RATES
-from tillroll.operators.clean import failed_rules, latest_order_lines, typed_order_lines
+from tillroll.operators.clean import failed_rules, latest_order_lines, order_line_rules, typed_order_lines
 from tillroll.sources.schemas import ORDER_LINE_COLUMNS
 
 
@@ -219,3 +219,48 @@ def rule_violations(raw: DataFrame, date_ids: DataFrame, product_ids: DataFrame,
     }
     stats = joined.agg(*[F.count_if(F.coalesce(checks[r], F.lit(False))).alias(r) for r in RULE_ORDER])
     return _unpivot(stats, "rule", [(r, F.col(r)) for r in RULE_ORDER], "lines")
+
+
+BASELINE_DAYS = 28
+ALERT_DEVIATIONS = 3
+
+
+def daily_feed_measures(raw: DataFrame) -> DataFrame:
+    """Per UTC landing day: feed rows, the share of exact repeats and the share failing each rule.
+
+    Equal rows of a day are brought together first, so that each is typed and checked once.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(C.MICROS_PER_DAY)).cast("int"))
+    distinct = raw.groupBy(day.alias("day"), *ORDER_LINE_COLUMNS).agg(
+        _count().alias("_n"), F.min("landed_at").alias("landed_at"), F.min("landing_file").alias("landing_file")
+    )
+    rules = order_line_rules()
+    total = F.sum("_n")
+    measured = typed_order_lines(distinct, keep=["_n", "day"]).groupBy("day").agg(
+        total.cast("double").alias("rows"), ((total - _count()) / total).alias("repeated"),
+        *[(F.sum(F.when(fails, F.col("_n")).otherwise(0)) / total).alias(name) for name, fails in rules],
+    )
+    names = ["rows", "repeated", *[name for name, _ in rules]]
+    return measured.unpivot("day", names, "measure", "value")
+
+
+def watch_daily_measures(measures: DataFrame) -> DataFrame:
+    """Add each value's baseline, the mean of the 28 days before, and an alert if it is far from it.
+
+    Takes day, measure and value; days without any are filled in with 0 rows. Far is more than three
+    standard deviations of those days. There is no baseline, and no alert, in the first 28 days.
+    """
+    span = measures.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter("first IS NOT NULL")
+    calendar = span.select("first", F.explode(F.sequence("first", "last")).alias("day"))
+    filled = calendar.join(measures.filter("measure = 'rows'"), "day", "left").select(
+        "first", "day", F.lit("rows").alias("measure"), F.coalesce("value", F.lit(0.0)).alias("value")
+    ).unionByName(calendar.join(measures.filter("measure != 'rows'"), "day").select("first", "day", "measure", "value"))
+    # One value per day and measure, so a measure's whole history is small.
+    before = Window.partitionBy("measure").orderBy(F.unix_date("day")).rangeBetween(-BASELINE_DAYS, -1)
+    seasoned = F.date_diff("day", "first") >= BASELINE_DAYS
+    judged = filled.select(
+        "day", "measure", "value", F.when(seasoned, F.avg("value").over(before)).alias("baseline"),
+        F.stddev_pop("value").over(before).alias("_spread"),
+    )
+    far = F.abs(F.col("value") - F.col("baseline")) > ALERT_DEVIATIONS * F.col("_spread") + 0.000001
+    return judged.select("day", "measure", "value", "baseline", F.coalesce(far, F.lit(False)).cast("int").alias("alert"))

@@ -534,3 +534,87 @@ def revenue_as_first_reported(fact: DataFrame) -> DataFrame:
         (F.col("final_inr") - F.col("same_day_inr")).alias("restated_inr"),
         "late_lines",
     )
+
+
+CUBE_ATTRIBUTES = ["month", "channel", "category_name", "region"]
+NO_CATEGORY = "Not Available"
+
+
+def product_categories(dim_products: DataFrame) -> DataFrame:
+    """One category name per product id: the smallest known one among its dimension rows."""
+    known = dim_products.filter(F.col("product_id").isNotNull() & (F.col("category_name") != NO_CATEGORY))
+    return known.groupBy("product_id").agg(F.min("category_name").alias("category_name"))
+
+
+def sales_cube(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Lines, orders, customers, units and rupee revenue by month, channel, category and region, with
+    every subtotal.
+
+    `level` tells which attributes a row totals (8 month, 4 channel, 2 category, 1 region, added up), so
+    a totalled attribute differs from an unknown one; both are NULL. Orders and customers are counted
+    exactly at every level: each is cut down to its distinct ids per attribute values first, and only
+    those are multiplied by the 16 levels.
+    """
+    regions = customer_regions(dim_customers)
+    lines = fact.join(product_categories(dim_products), "product_id", "left").join(regions, "customer_id", "left").select(
+        C.month_start("transaction_date").alias("month"), "channel",
+        F.coalesce("category_name", F.lit(NO_CATEGORY)).alias("category_name"), F.coalesce("region", F.lit("Unknown")).alias("region"),
+        "transaction_id", "customer_id", "quantity", "net_amount_inr",
+    )
+    level, none = F.grouping_id().cast("int").alias("level"), F.lit(0).cast("long")
+    summed = lines.groupBy(*CUBE_ATTRIBUTES).agg(
+        _count().alias("lines"), F.sum(_zero("quantity")).alias("units"), F.sum(_zero("net_amount_inr")).alias("revenue_inr")
+    ).cube(*CUBE_ATTRIBUTES).agg(level, *[F.sum(c).cast("long").alias(c) for c in ("lines", "units", "revenue_inr")])
+    parts = summed.withColumns({"orders": none, "customers": none})
+    for key, name in (("transaction_id", "orders"), ("customer_id", "customers")):
+        ids = lines.filter(F.col(key).isNotNull()).select(*CUBE_ATTRIBUTES, key).distinct()
+        counted = ids.cube(*CUBE_ATTRIBUTES).agg(level, F.count_distinct(key).alias(name))
+        parts = parts.unionByName(counted.withColumns({c: none for c in ("lines", "units", "revenue_inr", "orders", "customers") if c != name}))
+    measures = ["lines", "orders", "customers", "units", "revenue_inr"]
+    return parts.groupBy("level", *CUBE_ATTRIBUTES).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def reporting_view_gaps(fact: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
+    """Per month: fact lines and rupees that the reporting view drops or counts more than once.
+
+    A line appears once for each pair of a matching calendar row and a matching product row. These are
+    counted per key, so the view itself is never built.
+    """
+    days = dates.filter("date_id IS NOT NULL").groupBy("date_id").agg(_count().alias("_days"))
+    items = products.filter("product_id IS NOT NULL").groupBy("product_id").agg(_count().alias("_items"))
+    times = F.coalesce(F.col("_days") * F.col("_items"), F.lit(0))
+    lines = fact.join(days, "date_id", "left").join(items, "product_id", "left").select(
+        C.month_start("transaction_date").alias("month"), _zero("net_amount_inr").alias("inr"), times.alias("times")
+    )
+    counted = {"fact": F.lit(1), "dropped": (F.col("times") == 0).cast("int"), "extra": F.greatest(F.col("times") - 1, F.lit(0)), "view": F.col("times")}
+    units = {"fact": "lines", "dropped": "lines", "extra": "rows", "view": "rows"}
+    return lines.groupBy("month").agg(
+        *[F.sum(n).cast("long").alias(f"{k}_{units[k]}") for k, n in counted.items()],
+        *[F.sum(n * F.col("inr")).cast("long").alias(f"{k}_inr") for k, n in counted.items()],
+    )
+
+
+def customer_lifetime_value(fact: DataFrame, today: dt.date = RFM_REFERENCE_DATE, horizon: int = 12) -> DataFrame:
+    """Expected rupee revenue of each customer in the `horizon` months from `today`, a month's first day.
+
+    How often a customer is active follows from the cohort of their first purchase month: its mean
+    retention over the months since. How much they spend in an active month is pooled over customers
+    with equal recency, frequency and value scores. A cohort without later months takes the retention of
+    the one before. Facts dated from `today` on have no influence.
+    """
+    known = fact.filter(F.col("transaction_date") < F.lit(today))
+    later = F.months_between(F.lit(today), "cohort_month").cast("int") - 1
+    # One row per month, so one task orders them.
+    cohorts = monthly_cohort_retention(known).groupBy("cohort_month").agg(
+        F.sum(F.when(F.col("months_since") > 0, F.col("retention")).otherwise(0.0)).alias("active")
+    ).withColumn("later", later).withColumn("own", F.when(F.col("later") > 0, F.col("active") / F.col("later")))
+    keep = F.coalesce("own", F.lag("own").over(Window.orderBy("cohort_month")), F.lit(0.0))
+    first = customer_months(known).select("customer_id", F.col("first_month").alias("cohort_month")).distinct()
+    active = customer_rfm(known, today).join(first, "customer_id").join(
+        cohorts.select("cohort_month", "later", keep.alias("keep")), "cohort_month"
+    ).withColumn("past", 1 + F.col("keep") * F.col("later"))
+    scores = ["r_score", "f_score", "m_score"]
+    rates = active.groupBy(*scores).agg((F.sum("monetary_inr") / F.sum("past")).alias("rate"))
+    return active.join(rates, scores).select(
+        "customer_id", "cohort_month", *scores, (F.col("rate") * horizon * F.col("keep")).alias("expected_inr")
+    )

@@ -477,3 +477,49 @@ def publish_kpi_tables(layers: Layers) -> DataFrame:
     }
     written = [([name], layers.overwrite(df, "gold", f"kpi_{name}")) for name, df in built.items()]
     return counts_frame(layers.spark, written, ["name"])
+
+
+def build_sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Publish sales by month, channel, category and region with every subtotal as a gold table."""
+    star = _star(spark, root)
+    cube = reports.sales_cube(star.fact_orders(), star.dim_products(), star.dim_customers())
+    return star.layers.overwrite(cube, "gold", "sales_cube")
+
+
+def reconcile_reporting_view(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and rupees per month that the reporting view drops or counts more than once."""
+    star = _star(spark, root)
+    return reports.reporting_view_gaps(star.fact_orders(), star.dim_date(), star.dim_products())
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Expected rupee revenue of each customer over the next twelve months."""
+    return reports.customer_lifetime_value(_fact(spark, root))
+
+
+def monitor_feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volume, repeats and rule failures of the order feed, with alerts."""
+    raw = Feeds(spark, root).order_lines
+    return profile.watch_daily_measures(profile.daily_feed_measures(raw))
+
+
+CATEGORY_SIZES_QUERY = """
+WITH stocked AS (
+  SELECT DISTINCT c.category_code, b.brand_code FROM categories c JOIN brands b ON b.category_code = c.category_code
+  WHERE b.brand_code IS NOT NULL
+), items AS (
+  SELECT brand_code, count(*) AS products FROM products GROUP BY brand_code
+), sizes AS (
+  SELECT s.category_code, count(*) AS brands, sum(coalesce(i.products, 0)) AS products
+  FROM stocked s LEFT JOIN items i ON i.brand_code = s.brand_code GROUP BY s.category_code
+)
+SELECT c.category_code, c.category_name, coalesce(s.brands, 0) AS brands, coalesce(s.products, 0) AS products
+FROM categories c LEFT JOIN sizes s ON s.category_code = c.category_code
+"""
+
+
+def category_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Store a gold table from a query: how many brands and products each category has."""
+    star = _star(spark, root)
+    frames = {"categories": star.clean_categories(), "brands": star.clean_brands(), "products": star.clean_products()}
+    return star.layers.table_from_query(CATEGORY_SIZES_QUERY, "gold", "category_sizes", **frames)

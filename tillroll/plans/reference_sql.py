@@ -594,7 +594,91 @@ APPROX_TOP_PRODUCTS_SQL = f"""WITH {FACT_CTE}
   SELECT product_id, count(*) AS approx_lines FROM fact WHERE product_id IS NOT NULL
   GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20"""
 
+BUILD_SALES_CUBE_SQL = f"""WITH {FACT_CTE}, {DIM_PRODUCTS_CTE}, {DIM_CUSTOMERS_CTE},
+  p AS (SELECT product_id, min(category_name) AS category_name FROM dim_products
+    WHERE category_name <> 'Not Available' GROUP BY 1),
+  r AS (SELECT customer_id, min(region) AS region FROM dim_customers GROUP BY 1),
+  f AS (SELECT date_trunc('month', transaction_date)::DATE AS month, channel,
+      coalesce(p.category_name, 'Not Available') AS category_name, coalesce(r.region, 'Unknown') AS region,
+      transaction_id, fact.customer_id, coalesce(quantity, 0) AS quantity, coalesce(net_amount_inr, 0) AS inr
+    FROM fact LEFT JOIN p USING (product_id) LEFT JOIN r ON r.customer_id = fact.customer_id)
+  SELECT CAST(GROUPING(month, channel, category_name, region) AS INTEGER) AS level, month, channel, category_name, region,
+    count(*) AS lines, count(DISTINCT transaction_id) AS orders, count(DISTINCT customer_id) AS customers,
+    CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(inr) AS BIGINT) AS revenue_inr
+  FROM f GROUP BY CUBE (month, channel, category_name, region)"""
+
+RECONCILE_REPORTING_VIEW_SQL = f"""WITH {FACT_CTE}, {DIM_DATE_CTE}, {DIM_PRODUCTS_CTE},
+  f AS (SELECT row_number() OVER () AS line, * FROM fact),
+  v AS (SELECT line, count(*) AS n FROM f JOIN dim_date USING (date_id) JOIN dim_products USING (product_id) GROUP BY 1),
+  t AS (SELECT date_trunc('month', transaction_date)::DATE AS month, coalesce(net_amount_inr, 0) AS inr, coalesce(n, 0) AS n
+    FROM f LEFT JOIN v USING (line))
+  SELECT month, count(*) AS fact_lines, count(*) FILTER (WHERE n = 0) AS dropped_lines,
+    CAST(sum(greatest(n - 1, 0)) AS BIGINT) AS extra_rows, CAST(sum(n) AS BIGINT) AS view_rows,
+    CAST(sum(inr) AS BIGINT) AS fact_inr, CAST(coalesce(sum(inr) FILTER (WHERE n = 0), 0) AS BIGINT) AS dropped_inr,
+    CAST(sum(inr * greatest(n - 1, 0)) AS BIGINT) AS extra_inr, CAST(sum(inr * n) AS BIGINT) AS view_inr
+  FROM t GROUP BY 1"""
+
+_BEFORE_2026 = "known AS (SELECT * FROM fact WHERE transaction_date < DATE '2026-01-01')"
+CUSTOMER_LIFETIME_VALUE_SQL = f"""WITH {FACT_CTE}, {_BEFORE_2026},
+  {_CUSTOMER_MONTHS.replace("FROM fact", "FROM known")},
+  rfm AS (WITH {CUSTOMER_RFM_SQL.split(FACT_CTE + ",")[1].replace("FROM fact", "FROM known")}),
+  sizes AS (SELECT first_month AS cohort_month, count(*) AS n, date_diff('month', first_month, DATE '2025-12-01') AS later
+    FROM firsts GROUP BY 1),
+  active AS (SELECT first_month AS cohort_month, count(*) AS n FROM cm JOIN firsts USING (customer_id)
+    WHERE month > first_month GROUP BY 1),
+  own AS (SELECT cohort_month, later, coalesce(active.n, 0)::DOUBLE / sizes.n / nullif(later, 0) AS keep
+    FROM sizes LEFT JOIN active USING (cohort_month)),
+  kept AS (SELECT o.cohort_month, o.later, coalesce(o.keep, (SELECT arg_max(e.keep, e.cohort_month) FROM own e
+    WHERE e.cohort_month < o.cohort_month), 0) AS keep FROM own o),
+  c AS (SELECT rfm.*, first_month AS cohort_month, keep, 1 + keep * later AS past
+    FROM rfm JOIN firsts USING (customer_id) JOIN kept ON kept.cohort_month = first_month)
+  SELECT customer_id, cohort_month, r_score, f_score, m_score,
+    sum(monetary_inr) OVER s / sum(past) OVER s * 12 * keep AS expected_inr
+  FROM c WINDOW s AS (PARTITION BY r_score, f_score, m_score)"""
+
+_FAILS = {
+    "missing_date": "dt IS NULL",
+    "missing_time": "order_ts IS NULL",
+    "missing_seq": "item_seq IS NULL",
+    "bad_quantity": "quantity IS NULL OR quantity <= 0",
+    "missing_price": "unit_price IS NULL",
+    "missing_discount": "discount_pct IS NULL",
+    "missing_tax": "tax_amount IS NULL",
+    "missing_customer": "customer_id IS NULL",
+    "missing_product": "product_id IS NULL",
+    "unknown_currency": "upper(trim(unit_price_currency, ' ')) IS NULL OR upper(trim(unit_price_currency, ' '))"
+    " NOT IN ('INR', 'AED', 'AUD', 'CAD', 'GBP', 'SGD', 'USD')",
+}
+_RULE_SHARES = " UNION ALL ".join(
+    f"SELECT day, '{name}', count(*) FILTER (WHERE {fails})::DOUBLE / count(*) FROM typed GROUP BY 1"
+    for name, fails in _FAILS.items()
+)
+MONITOR_FEED_QUALITY_SQL = f"""WITH typed AS (SELECT *, CAST(landed_at AS DATE) AS day FROM ({_typed_select("order_lines")})),
+  delivered AS (SELECT CAST(CAST(landed_at AS TIMESTAMP) AS DATE) AS day, ({RAW_ORDER}) AS raw_row FROM order_lines),
+  span AS (SELECT min(day) AS a, max(day) AS b FROM delivered),
+  days AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+  m AS (SELECT days.day, 'rows' AS measure, count(raw_row)::DOUBLE AS value FROM days LEFT JOIN delivered USING (day) GROUP BY 1
+    UNION ALL SELECT day, 'repeated', (count(*) - count(DISTINCT raw_row))::DOUBLE / count(*) FROM delivered GROUP BY 1
+    UNION ALL {_RULE_SHARES}),
+  b AS (SELECT *, CASE WHEN day >= a + 28 THEN avg(value) OVER w END AS baseline, stddev_pop(value) OVER w AS spread
+    FROM m, span WINDOW w AS (PARTITION BY measure ORDER BY day
+      RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+  SELECT day, measure, value, baseline,
+    CAST(coalesce(abs(value - baseline) > 3 * spread + 0.000001, false) AS INTEGER) AS alert FROM b"""
+
+CATEGORY_SIZES_SQL = f"""WITH {CLEAN_CATEGORIES_CTE}, {CLEAN_BRANDS_CTE}, {CLEAN_PRODUCTS_CTE}
+  SELECT category_code, category_name,
+    (SELECT count(DISTINCT brand_code) FROM clean_brands b WHERE b.category_code = c.category_code) AS brands,
+    (SELECT count(*) FROM clean_products p WHERE p.brand_code IN
+      (SELECT brand_code FROM clean_brands b WHERE b.category_code = c.category_code AND brand_code IS NOT NULL)) AS products
+  FROM clean_categories c"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "build_sales_cube": BUILD_SALES_CUBE_SQL,
+    "reconcile_reporting_view": RECONCILE_REPORTING_VIEW_SQL,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
+    "monitor_feed_quality": MONITOR_FEED_QUALITY_SQL,
+    "category_sizes": CATEGORY_SIZES_SQL,
     "clean_brands": CLEAN_BRANDS_SQL,
     "clean_categories": CLEAN_CATEGORIES_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,

@@ -1,11 +1,13 @@
 """Layered table storage: bronze, silver and gold schemas in the session catalog.
 
-Tables are written as Parquet (or another file format passed in) at fixed paths under a warehouse
-root, and registered in the catalog at that path. A fixed path per table makes a rerun replace the
-same files, even in a fresh session whose catalog does not know the table yet.
-
-Writes that must also read the table they replace (merges) first checkpoint their result, which
-cuts the lineage to the old files before they are overwritten.
+A table is a view over one of two copies, stored as Parquet (or another file format passed in) at
+fixed paths under a warehouse root. A refresh writes the copy that nobody reads and then switches the
+view in one step. So readers find either the old or the new state in full, a refresh that fails leaves
+the old one, a refresh may read the table it replaces, and the state before it can be restored. Fixed
+paths make a rerun replace the same files, even in a fresh session whose catalog is empty.
+
+Merges and backfills change partitions of the current copy in place. They first checkpoint their
+result, which cuts the lineage to the files about to be replaced.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
 BUCKET_COL = "_bucket"
+COPIES = ("copy_a", "copy_b")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -75,6 +78,28 @@ class Layers:
         kind = self.spark.catalog.getTable(f"{layer}.{name}").tableType
         self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {layer}.{name}")
 
+    def _copies(self, layer: str, name: str) -> tuple[str | None, str | None]:
+        """The copies that hold the table's current state and the one before its last refresh."""
+        if not self.exists(layer, name):
+            return None, None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {layer}.{name}").collect()
+        properties = {r["key"]: r["value"] for r in rows}
+        return properties.get("current_copy"), properties.get("former_copy") or None
+
+    def _switch(self, layer: str, name: str, current: str, former: str | None) -> None:
+        """Let readers see the copy `current` from now on."""
+        if self.exists(layer, name) and self.spark.catalog.getTable(f"{layer}.{name}").tableType != "VIEW":
+            self.drop(layer, name)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {layer}.{name} "
+            f"TBLPROPERTIES ('current_copy' = '{current}', 'former_copy' = '{former or ''}') "
+            f"AS SELECT * FROM {layer}.{name}__{current}"
+        )
+
+    def stored_name(self, layer: str, name: str) -> str:
+        """The name under which a table's current copy can be written to."""
+        return f"{name}__{self._copies(layer, name)[0]}"
+
     # -- reads -----------------------------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
         df = self.spark.table(f"{layer}.{name}")
@@ -95,19 +120,51 @@ class Layers:
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's rows (and schema) with `df`; return the stored table.
 
-        Rows of one partition are brought together first, so that it gets a few large files instead
-        of one from every task.
+        Until all rows are written, and if that fails, the table stays as it was. Rows of one
+        partition are brought together first, so that it gets a few large files instead of one from
+        every task.
         """
         self.setup([layer])
-        if self.exists(layer, name):
-            self.drop(layer, name)
+        current, former = self._copies(layer, name)
+        spare = COPIES[current == COPIES[0]]
+        if former:
+            self._switch(layer, name, current, None)  # its files are about to go
+        self._write_copy(df, layer, name, spare, partition_by)
+        self._switch(layer, name, spare, current)
+        return self.read(layer, name)
+
+    def _write_copy(self, df: DataFrame, layer: str, name: str, copy: str, partition_by: Sequence[str] = ()) -> None:
+        stored = f"{name}__{copy}"
+        self.drop(layer, stored)
         rows = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = rows.write.mode("overwrite").format(self.fmt).option("path", self.location(layer, name))
+        writer = rows.write.mode("overwrite").format(self.fmt).option("path", self.location(layer, stored))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(f"{layer}.{name}")
+        writer.saveAsTable(f"{layer}.{stored}")
+
+    def roll_back(self, layer: str, name: str) -> DataFrame:
+        """Restore the rows and columns a table held before its last refresh.
+
+        Merges into the table since then belong to the state that is left. Rolling back once more
+        returns to that state.
+        """
+        current, former = self._copies(layer, name)
+        if former is None:
+            raise ValueError(f"{layer}.{name} has no earlier state to return to")
+        self._switch(layer, name, former, current)
         return self.read(layer, name)
 
+    def forget_former(self, layer: str, name: str) -> None:
+        """Empty the copy that is not current, whatever it holds, so that only the current state exists."""
+        current, _ = self._copies(layer, name)
+        self._switch(layer, name, current, None)
+        self._write_copy(self.read(layer, name).limit(0), layer, name, COPIES[current == COPIES[0]])
+
+    def rewrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Replace a table's rows with `df` and keep its partitions."""
+        columns = self.spark.catalog.listColumns(f"{layer}.{self.stored_name(layer, name)}")
+        return self.overwrite(df, layer, name, [c.name for c in columns if c.isPartition])
+
     def evolved_frame(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """`df` widened to the stored table's schema: old columns first, in their order, then new ones.
 
@@ -138,8 +195,16 @@ class Layers:
         return self.overwrite(self.evolved_frame(df, layer, name), layer, name, partition_by)
 
     def table_from_query(self, sql: str, layer: str, name: str, **frames: DataFrame) -> DataFrame:
-        """Create or replace a table from a query, which may use CTEs and named frames."""
-        return self.overwrite(self.query(sql, **frames), layer, name)
+        """Create or replace a table from a query over named frames and stored tables.
+
+        The query may define named subqueries and read the table it replaces. If it fails, the old
+        table stays. The names of the frames are free again afterwards.
+        """
+        try:
+            return self.overwrite(self.query(sql, **frames), layer, name)
+        finally:
+            for view in frames:
+                self.spark.catalog.dropTempView(view)
 
     def publish_view(self, sql: str, layer: str, name: str) -> DataFrame:
         """Store a query over catalog tables as a persistent, unmaterialised view."""
@@ -153,7 +218,8 @@ class Layers:
         """Overwrite only the partitions that `df` has rows for; all others stay untouched."""
         if not self.exists(layer, name):
             return self.overwrite(df, layer, name, partition_by)
-        stored = self.spark.table(f"{layer}.{name}")
+        copy = self.stored_name(layer, name)
+        stored = self.spark.table(f"{layer}.{copy}")
         (
             df.select(*stored.columns)
             .hint("rebalance", *partition_by)
@@ -161,15 +227,16 @@ class Layers:
             .format(self.fmt)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .save(self.location(layer, name))
+            .save(self.location(layer, copy))
         )
-        self.spark.sql(f"MSCK REPAIR TABLE {layer}.{name}")
-        self.spark.catalog.refreshTable(f"{layer}.{name}")
+        self.spark.sql(f"MSCK REPAIR TABLE {layer}.{copy}")
+        self.spark.catalog.refreshTable(f"{layer}.{copy}")
         return self.read(layer, name)
 
     def clear_partitions(self, layer: str, name: str, column: str, values: Sequence) -> None:
         """Empty the given partitions of a table partitioned by `column` (static overwrite)."""
-        stored = self.spark.table(f"{layer}.{name}")
+        copy = self.stored_name(layer, name)
+        stored = self.spark.table(f"{layer}.{copy}")
         data_cols = [c for c in stored.columns if c != column]
         empty = self.spark.createDataFrame([], stored.select(*data_cols).schema)
         view = scratch_name("_empty")
@@ -177,7 +244,7 @@ class Layers:
         for value in values:
             spec = f"{column} = '{value}'"
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {layer}.{name} PARTITION ({spec}) SELECT {', '.join(data_cols)} FROM {view}"
+                f"INSERT OVERWRITE TABLE {layer}.{copy} PARTITION ({spec}) SELECT {', '.join(data_cols)} FROM {view}"
             )
         self.spark.catalog.dropTempView(view)
 
@@ -210,8 +277,8 @@ class Layers:
         if not self.exists(layer, name):
             self.overwrite(staged, layer, name, [BUCKET_COL])
             return self.read(layer, name)
-        staged = cut_lineage(staged)
-        stored = self.spark.table(f"{layer}.{name}")
+        staged, copy = cut_lineage(staged), self.stored_name(layer, name)
+        stored = self.spark.table(f"{layer}.{copy}")
         touched = staged.select(BUCKET_COL).distinct()
         near = stored.filter(bucket_range(staged))
         old = near.join(touched, BUCKET_COL, "left_semi").withColumn("_src", F.lit(1))
@@ -227,10 +294,10 @@ class Layers:
             .format(self.fmt)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COL)
-            .save(self.location(layer, name))
+            .save(self.location(layer, copy))
         )
-        self.spark.sql(f"MSCK REPAIR TABLE {layer}.{name}")
-        self.spark.catalog.refreshTable(f"{layer}.{name}")
+        self.spark.sql(f"MSCK REPAIR TABLE {layer}.{copy}")
+        self.spark.catalog.refreshTable(f"{layer}.{copy}")
         return self.read(layer, name)
 
 
