@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 from tillroll.llm.url_filters import judge_pages
 
 SCHEMA = "page_id long, url string, html string"
@@ -53,5 +56,47 @@ def test_relative_targets_are_resolved(spark):
     assert {k for k, v in got.items() if k < 10 and v[-1] == "block"} == {0, 1, 2, 3, 7, 9}
 
 
+def test_random_sites_match_a_plain_search(spark):
+    """Hosts, paths, rules and links at random, with repeated pages, against a walk from page to page."""
+    draw = random.Random(5)
+    hosts, paths = ["a.com", "x.a.com", "b.org", "c.net", "www2.c.net"], ["/", "/p/1", "/p/2", "/q/1", "/q/r/1"]
+    urls = [f"http://{h}{p}" for h in hosts for p in paths]
+    rules = [("allow", "a.com", "/p/"), ("block", "com", "/"), ("block", "c.net", "/q/"), ("allow", "b.org", "/q/r"), ("block", "b.org", "/q")]
+    target = {u: draw.choice(urls) for u in draw.sample(urls, 12)}
+    rows = [(i, u, f'<link href="{target[u]}" rel=canonical>' if u in target else None) for i, u in enumerate(urls + urls[:5])]
+
+    def own(url):
+        host, path = url[7:].split("/", 1)
+        fits = [(len(h + p), v == "allow") for v, h, p in rules if f".{host}".endswith(f".{h}") and f"/{path}".startswith(p)]
+        return max(fits)[1] if fits else None
+
+    def same(url):
+        seen, left = {url}, [url]
+        while left:
+            at = left.pop()
+            near = {b for a, b in target.items() if a == at} | {a for a, b in target.items() if b == at}
+            left += near - seen
+            seen |= near
+        return seen
+
+    def plain(url):
+        if own(url) is not None:
+            return own(url)
+        found = {own(u) for u in same(url)} - {None}
+        return True in found or not found
+
+    frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'x' AS host", "'x' AS verdict", "1 AS component")
+    got = {r.page_id: r.verdict for r in judge_pages(frame, rules).collect()}
+    assert got == {i: "allow" if plain(u) else "block" for i, u, _ in rows}
+    assert set(got.values()) == {"allow", "block"}
+
+
+def test_long_pages_of_unclosed_tags_take_one_pass(spark):
+    rows = [(i, f"http://a{i}.net/", tag * (1_000_000 // len(tag))) for i, tag in enumerate(["<link ", "<meta ", "<link rel=canonical "])]
+    started = time.monotonic()
+    assert len(judged(spark, rows)) == 3
+    assert time.monotonic() - started < 60  # mostly the session's own work; a rescan at every tag takes hours
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}

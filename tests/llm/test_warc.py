@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import gzip
 import os
+import time
 import zlib
+from html.parser import HTMLParser
+
+import pytest
 
 from tillroll.llm.warc import derive_records, digest, html_text, write_warc
 
@@ -21,6 +25,47 @@ def test_html_text():
     assert html_text("a < b <style>unclosed") == "a < b"
 
 
+class PlainReader(HTMLParser):
+    """The same text by Python's own HTML parser, tag by tag."""
+
+    inline, hidden = {"a", "b", "i", "em", "span", "strong", "html", "head", "body", "meta", "link", "img"}, {"script", "style", "noscript", "template"}
+
+    def __init__(self, page):
+        super().__init__()
+        self.parts, self.depth = [], 0
+        self.feed(page)
+        self.close()
+        lines = (" ".join(line.split()) for line in "".join(self.parts).split("\0"))
+        self.text = "\n".join(line for line in lines if line)
+
+    def handle_starttag(self, tag, attrs):
+        self.depth += tag in self.hidden
+        self.parts += [] if tag in self.inline | self.hidden else ["\0"]
+
+    def handle_endtag(self, tag):
+        self.depth -= tag in self.hidden
+        self.parts += [] if tag in self.inline | self.hidden else ["\0"]
+
+    def handle_data(self, data):
+        self.parts += [] if self.depth else [data]
+
+
+def test_stored_pages_give_what_a_parser_reads(spark):
+    pages = [r.html for r in spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/pages.parquet").select("html").collect() if r.html]
+    assert pages and [html_text(p) for p in pages] == [PlainReader(p).text for p in pages]
+
+
+@pytest.mark.parametrize("piece", ["<p", "<x ", "</", "<!--", "<script ", "&#1"])
+def test_long_broken_pages_take_one_pass(piece):
+    started = time.monotonic()
+    html_text("a>" + piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - started < 5  # a pass takes well under a second, a rescan at every tag minutes
+
+
+def test_endless_character_number():
+    assert html_text("a&#" + "1" * 5000 + ";b") == "a\ufffdb"
+
+
 def test_records_and_files(spark, scratch):
     rows = [
         ("<urn:uuid:1>", "http://a", "2025-01-01T00:00:00Z", "sha1:GIVEN", made_up_response("text/html", PAGE.encode()), "x"),

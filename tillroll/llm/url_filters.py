@@ -89,10 +89,10 @@ def declared_links(pages: DataFrame) -> DataFrame:
     """(source, target) of the canonical links and refresh redirects in the pages' HTML.
 
     Relative targets are resolved against the page's own address; a page declares at most one canonical
-    address and one redirect.
+    address and one redirect. A tag is read up to the next `<` or `>`, so a page of unclosed tags is read once.
     """
-    link = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
-    refresh = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
+    link = r"""(?is)<link\b(?=[^<>]*\brel\s*=\s*["']?canonical\b)[^<>]*?\bhref\s*=\s*["']?([^"'\s<>]+)"""
+    refresh = r"""(?is)<meta\b(?=[^<>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^<>]*?\burl\s*=\s*["']?([^"'\s<>]+)"""
     targets = F.array(F.regexp_extract("html", link, 1), F.regexp_extract("html", refresh, 1))
     found = pages.select(F.col("url").alias("source"), F.explode(targets).alias("target")).filter("target != ''")
     absolute = found.select("source", resolved(F.col("source"), F.col("target")).alias("target"))

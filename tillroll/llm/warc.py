@@ -30,6 +30,7 @@ BREAKS = re.compile(
     r"header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
 )
 TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
+ENDLESS_NUMBER = re.compile(r"&#[0-9]{4000,};?")  # no character, and too long for Python to read
 CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 UNREAD = ("br", "zstd", "compress", "x-compress")  # codings that Python's own library cannot undo
 CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")  # in compressed data, but not in text stored decoded
@@ -40,9 +41,14 @@ def digest(block: bytes) -> str:
 
 
 def html_text(page: str) -> str:
-    """The text a reader sees: no scripts, styles, comments or tags, one line per block, entities decoded."""
-    shown = html.unescape(TAGS.sub("", BREAKS.sub("\n", HIDDEN.sub("", page).replace("\n", " "))))
-    lines = (" ".join(line.split()) for line in shown.split("\n"))
+    """The text a reader sees: no scripts, styles, comments or tags, one line per block, entities decoded.
+
+    Tags end at the last `>` of the page. What follows is text, however many tags it seems to open, so it
+    is not searched for their ends.
+    """
+    tagged, end, rest = HIDDEN.sub("", page).replace("\n", " ").rpartition(">")
+    shown = TAGS.sub("", BREAKS.sub("\n", tagged + end)) + rest
+    lines = (" ".join(line.split()) for line in html.unescape(ENDLESS_NUMBER.sub("\ufffd", shown)).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
