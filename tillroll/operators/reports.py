@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
+from tillroll.functions.lookups import INR_RATES
 from tillroll.operators.ranking import global_row_number, ordered_lag
 from tillroll.sources.tables import cut_lineage
 
@@ -618,3 +619,48 @@ def customer_lifetime_value(fact: DataFrame, today: dt.date = RFM_REFERENCE_DATE
     return active.join(rates, scores).select(
         "customer_id", "cohort_month", *scores, (F.col("rate") * horizon * F.col("keep")).alias("expected_inr")
     )
+
+
+def daily_sales(fact: DataFrame) -> DataFrame:
+    """Lines, orders, customers, units and rupee revenue per transaction date and channel."""
+    return fact.groupBy("transaction_date", "channel").agg(
+        _count().alias("lines"),
+        F.countDistinct("transaction_id").alias("orders"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.sum(_zero("quantity")).cast("bigint").alias("units"),
+        F.sum(_zero("net_amount_inr")).cast("bigint").alias("revenue_inr"),
+    )
+
+
+def price_elasticity(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """How strongly units sold react to price, per product category.
+
+    A series is a product in one currency, with a point for each month of sales: its mean price, and its
+    share of all units of the month, so that busy months do not count as a reaction. Both are taken as
+    logarithms, and as distances from the series' own means, so that only changes within a series count.
+    Their pooled slope is the elasticity: at -2, a price 1% higher goes with about 2% fewer units. Series
+    with one month or an unchanged price say nothing and are left out, but their units count in the shares.
+    """
+    sold = with_currency(fact).filter(
+        "product_id IS NOT NULL AND transaction_date IS NOT NULL AND quantity > 0 AND unit_price > 0"
+    ).filter(F.col("currency").isin(list(INR_RATES)))
+    months = sold.groupBy("product_id", "currency", C.month_start("transaction_date").alias("month")).agg(
+        F.sum("gross_amount").cast("double").alias("gross"), F.sum("quantity").cast("double").alias("units"),
+        F.min("unit_price").alias("low"), F.max("unit_price").alias("high"),
+    )
+    totals = months.groupBy("month").agg(F.sum("units").alias("all_units"))
+    own = Window.partitionBy("product_id", "currency")  # at most a row per month
+    points = months.join(totals, "month").withColumns(
+        {"price": F.log(F.col("gross") / F.col("units")), "share": F.log(F.col("units") / F.col("all_units"))}
+    ).select(
+        "product_id", "currency", (F.col("price") - F.avg("price").over(own)).alias("x"),
+        (F.col("share") - F.avg("share").over(own)).alias("y"), _count().over(own).alias("points"),
+        (F.min("low").over(own) < F.max("high").over(own)).alias("changed"),
+    ).filter("points > 1 AND changed")
+    series = points.groupBy("product_id", "currency").agg(
+        _count().alias("points"), F.sum(F.col("x") * F.col("y")).alias("xy"), F.sum(F.col("x") * F.col("x")).alias("xx")
+    )
+    named = series.join(product_categories(dim_products), "product_id", "left")
+    return named.groupBy(F.coalesce("category_name", F.lit(NO_CATEGORY)).alias("category_name")).agg(
+        _count().alias("series"), F.sum("points").alias("points"), F.try_divide(F.sum("xy"), F.sum("xx")).alias("elasticity")
+    )

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, graph, learn, model, profile, reports
+from tillroll.operators import approx, changes, graph, learn, model, profile, reports
 from tillroll.operators.clean import latest_order_lines, split_valid_lines, typed_order_lines
 from tillroll.operators.tables import null_rows, preview
-from tillroll.plans.star import StarSchema, counts_frame
+from tillroll.plans.star import GOLD_TABLES, StarSchema, counts_frame
 from tillroll.sources.feeds import Feeds, feed_table_path
 from tillroll.sources.schemas import FEED_SCHEMAS
 from tillroll.sources.scratch import Scratch
@@ -503,6 +503,31 @@ def monitor_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     return profile.watch_daily_measures(profile.daily_feed_measures(raw))
 
 
+def basket_affinity_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs bought together, counted per customer sales region."""
+    star = _star(spark, root)
+    return graph.basket_affinity_by_region(star.fact_orders(), star.dim_customers())
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly units sold react to price, per product category."""
+    star = _star(spark, root)
+    return reports.price_elasticity(star.fact_orders(), star.dim_products())
+
+
+def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per day and channel, counted from all order lines."""
+    return reports.daily_sales(_fact(spark, root))
+
+
+def add_missing_members(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the gold tables, then add placeholders for members that the fact uses but they lack."""
+    star = _star(spark, root)
+    for job in GOLD_TABLES:
+        star.write_gold(job)
+    return changes.add_missing_members(star.layers)
+
+
 CATEGORY_SIZES_QUERY = """
 WITH stocked AS (
   SELECT DISTINCT c.category_code, b.brand_code FROM categories c JOIN brands b ON b.category_code = c.category_code

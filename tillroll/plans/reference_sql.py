@@ -594,6 +594,49 @@ APPROX_TOP_PRODUCTS_SQL = f"""WITH {FACT_CTE}
   SELECT product_id, count(*) AS approx_lines FROM fact WHERE product_id IS NOT NULL
   GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20"""
 
+BASKET_AFFINITY_BY_REGION_SQL = f"""WITH {FACT_CTE}, {DIM_CUSTOMERS_CTE}, {_ORDER_PRODUCTS},
+  r AS (SELECT customer_id, min(region) AS region FROM dim_customers GROUP BY 1),
+  o AS (SELECT transaction_id, min(customer_id) AS customer_id FROM fact GROUP BY 1)
+  SELECT coalesce(r.region, 'Unknown') AS region, a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+  FROM op a JOIN op b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+    JOIN o ON o.transaction_id = a.transaction_id LEFT JOIN r ON r.customer_id = o.customer_id
+  GROUP BY 1, 2, 3"""
+
+DAILY_SALES_SQL = f"""WITH {FACT_CTE}
+  SELECT transaction_date, channel, count(*) AS lines, count(DISTINCT transaction_id) AS orders,
+    count(DISTINCT customer_id) AS customers, coalesce(sum(quantity), 0)::BIGINT AS units,
+    coalesce(sum(net_amount_inr), 0)::BIGINT AS revenue_inr
+  FROM fact GROUP BY 1, 2"""
+
+ADD_MISSING_MEMBERS_SQL = f"""WITH {FACT_CTE}, {DIM_PRODUCTS_CTE}, {DIM_CUSTOMERS_CTE}, {DIM_DATE_CTE},
+  used AS (
+    SELECT 'product' AS dimension, product_id AS member, net_amount_inr AS inr FROM fact
+      WHERE product_id NOT IN (SELECT product_id FROM dim_products WHERE product_id IS NOT NULL)
+    UNION ALL SELECT 'customer', customer_id, net_amount_inr FROM fact
+      WHERE customer_id NOT IN (SELECT customer_id FROM dim_customers)
+    UNION ALL SELECT 'date', date_id::VARCHAR, net_amount_inr FROM fact
+      WHERE date_id NOT IN (SELECT date_id FROM dim_date WHERE date_id IS NOT NULL))
+  SELECT dimension, member, count(*) AS lines, coalesce(sum(inr), 0)::BIGINT AS revenue_inr FROM used GROUP BY 1, 2"""
+
+PRICE_ELASTICITY_SQL = f"""WITH {FACT_CTE}, {DIM_PRODUCTS_CTE},
+  sold AS (SELECT product_id, upper(trim(unit_price_currency, ' ')) AS cur, date_trunc('month', transaction_date) AS month,
+      quantity, gross_amount, unit_price FROM fact
+    WHERE product_id IS NOT NULL AND transaction_date IS NOT NULL AND quantity > 0 AND unit_price > 0
+      AND upper(trim(unit_price_currency, ' ')) IN (SELECT currency FROM rates)),
+  useful AS (SELECT product_id, cur FROM sold GROUP BY 1, 2
+    HAVING count(DISTINCT month) > 1 AND count(DISTINCT unit_price) > 1),
+  months AS (SELECT month, sum(quantity) AS total FROM sold GROUP BY 1),
+  points AS (SELECT s.product_id, s.cur, ln(sum(gross_amount)::DOUBLE / sum(quantity)::DOUBLE) AS x,
+      ln(sum(quantity)::DOUBLE / any_value(total)::DOUBLE) AS y
+    FROM sold s JOIN useful USING (product_id, cur) JOIN months m ON m.month = s.month GROUP BY s.product_id, s.cur, s.month),
+  means AS (SELECT product_id, cur, avg(x) AS mx, avg(y) AS my FROM points GROUP BY 1, 2),
+  c AS (SELECT product_id, min(category_name) AS category_name FROM dim_products
+    WHERE category_name <> 'Not Available' GROUP BY 1)
+  SELECT coalesce(c.category_name, 'Not Available') AS category_name, count(DISTINCT (p.product_id, p.cur)) AS series,
+    count(*) AS points, sum((x - mx) * (y - my)) / nullif(sum((x - mx) * (x - mx)), 0) AS elasticity
+  FROM points p JOIN means m ON m.product_id = p.product_id AND m.cur = p.cur LEFT JOIN c ON c.product_id = p.product_id
+  GROUP BY 1"""
+
 BUILD_SALES_CUBE_SQL = f"""WITH {FACT_CTE}, {DIM_PRODUCTS_CTE}, {DIM_CUSTOMERS_CTE},
   p AS (SELECT product_id, min(category_name) AS category_name FROM dim_products
     WHERE category_name <> 'Not Available' GROUP BY 1),
@@ -679,6 +722,10 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
     "monitor_feed_quality": MONITOR_FEED_QUALITY_SQL,
     "category_sizes": CATEGORY_SIZES_SQL,
+    "basket_affinity_by_region": BASKET_AFFINITY_BY_REGION_SQL,
+    "daily_sales": DAILY_SALES_SQL,
+    "add_missing_members": ADD_MISSING_MEMBERS_SQL,
+    "price_elasticity": PRICE_ELASTICITY_SQL,
     "clean_brands": CLEAN_BRANDS_SQL,
     "clean_categories": CLEAN_CATEGORIES_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,

@@ -7,7 +7,8 @@ included. Its arrival time is the file's modification time.
 Incremental loads append each run's new files as one folder under the bronze location. Spark's
 job commit writes the folder's `_SUCCESS` marker last, so a run stopped midway leaves a folder
 without it; readers take only committed folders, and the next run loads those files again. The
-record of loaded files is the bronze rows themselves, committed together with them.
+record of loaded files is the bronze rows themselves, committed together with them. Each run's files
+are listed once in a small table beside it, so later runs need not read the rows again.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ LANDING_CSV_OPTIONS = {
 }
 
 RUN_PREFIX = "run="
+FILE_LISTS = "_files"
 
 
 def lineage_name(spark: SparkSession, path: Column, folder: str) -> Column:
@@ -82,18 +84,21 @@ def committed_runs(spark: SparkSession, location: str) -> list[str]:
     return sorted(runs)
 
 
+def run_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[1]
+
+
 def read_loaded(spark: SparkSession, location: str) -> DataFrame | None:
     """Committed bronze rows of all runs, or None before the first committed run."""
     runs = committed_runs(spark, location)
     return spark.read.parquet(*runs) if runs else None
 
 
-def new_files(spark: SparkSession, landing: str, loaded: DataFrame | None) -> list[str]:
-    """Paths under `landing` whose rows are not in `loaded` yet. Lists the files without opening them."""
+def new_files(spark: SparkSession, landing: str, loaded: DataFrame) -> list[str]:
+    """Paths under `landing` that `loaded` does not name yet. Lists the files without opening them."""
     found = spark.read.format("binaryFile").load(landing).select("path")
     found = found.withColumn("_name", lineage_name(spark, F.col("path"), landing))
-    if loaded is not None:
-        found = found.join(loaded.select(F.col("file_name").alias("_name")).distinct(), "_name", "left_anti")
+    found = found.join(loaded.select(F.col("landing_file").alias("_name")), "_name", "left_anti")
     # The reader takes paths as patterns, so characters with a meaning there are escaped.
     return [re.sub(r"([\[\]{}*?\\])", r"\\\1", r["path"]) for r in found.select("path").collect()]
 
@@ -106,7 +111,7 @@ def ingest_new_files(spark: SparkSession, landing: str, location: str) -> DataFr
     Returns one row per loaded file (this run's and earlier ones): landing_file, landed_at and
     row_count.
     """
-    paths = new_files(spark, landing, read_loaded(spark, location))
+    paths = new_files(spark, landing, loaded_files(spark, location))
     if not paths:
         return loaded_files(spark, location)
     rows = read_landing_files(spark, landing, paths).select(
@@ -121,10 +126,21 @@ def ingest_new_files(spark: SparkSession, landing: str, location: str) -> DataFr
 
 
 def loaded_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per file committed to the bronze folder: landing_file, landed_at, row_count."""
-    loaded = read_loaded(spark, location)
-    if loaded is None:
+    """One row per file committed to the bronze folder: landing_file, landed_at, row_count.
+
+    Read from the runs' lists of files. A run without a list, also one stopped before it had written
+    it, gets its list now.
+    """
+    lists = f"{location.rstrip('/')}/{FILE_LISTS}"
+    listed = {run_name(path) for path in committed_runs(spark, lists)}
+    runs = committed_runs(spark, location)
+    for run in runs:
+        if run_name(run) not in listed:
+            files = spark.read.parquet(run).groupBy(F.col("file_name").alias("landing_file")).agg(
+                F.min("file_landed_at").alias("landed_at"), F.count(F.lit(1)).alias("row_count")
+            )
+            files.write.mode("append").parquet(f"{lists}/{run_name(run)}")
+    if not runs:
         return spark.createDataFrame([], "landing_file string, landed_at timestamp, row_count bigint")
-    return loaded.groupBy(F.col("file_name").alias("landing_file")).agg(
-        F.min("file_landed_at").alias("landed_at"), F.count(F.lit(1)).alias("row_count")
-    )
+    # A list that was stopped midway and written again can name a file twice.
+    return spark.read.parquet(*committed_runs(spark, lists)).distinct()
