@@ -40,14 +40,12 @@ def approx_daily_unique_customers(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> D
 def approx_distinct_per_column(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct non-NULL values of every column, in one pass over the table.
 
-    Rows are fanned out to (column, value-as-text) pairs and one sketch per column is built with
-    map-side merging; text forms are distinct exactly when the typed values are.
+    Each task fills one sketch per column and only the sketches are shuffled. Values are taken as text,
+    which is distinct exactly when the typed values are.
     """
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
-    )
-    stacked = df.select(F.inline(pairs))
-    return stacked.groupBy("column_name").agg(distinct_estimate(F.col("value"), lg_k).alias("approx_distinct"))
+    estimates = df.agg(*[distinct_estimate(F.col(c).cast("string"), lg_k).alias(c) for c in df.columns])
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct")) for c in df.columns]
+    return estimates.select(F.inline(F.array(*pairs)))
 
 
 def approx_order_value_quantiles(
