@@ -17,6 +17,17 @@ INR_RATES: dict[str, str] = {
     "USD": "88.29",
 }
 
+# Country names by the feed's country code.
+COUNTRY_NAMES: dict[str, str] = {
+    "AE": "United Arab Emirates",
+    "AU": "Australia",
+    "CA": "Canada",
+    "GB": "United Kingdom",
+    "IN": "India",
+    "SG": "Singapore",
+    "US": "United States",
+}
+
 # Sales regions: country name -> region -> state codes (35 country/state pairs in all).
 REGION_MAP: dict[str, dict[str, list[str]]] = {
     "India": {

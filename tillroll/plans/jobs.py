@@ -8,10 +8,12 @@ the stored rows; reports return their result without writing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, changes, graph, learn, model, profile, reports
+from tillroll.operators import approx, changes, customers, graph, learn, model, profile, reports
 from tillroll.operators.clean import latest_order_lines, split_valid_lines, typed_order_lines
 from tillroll.operators.tables import null_rows, preview
 from tillroll.plans.star import GOLD_TABLES, StarSchema, counts_frame
@@ -20,6 +22,7 @@ from tillroll.sources.schemas import FEED_SCHEMAS
 from tillroll.sources.scratch import Scratch
 from tillroll.sources.tables import Layers
 
+CHURN_AS_OF = dt.date(2025, 10, 1)
 FEED_NAMES = ["brand_feed", "category_feed", "calendar_feed", "product_feed", "customer_feed", "order_lines"]
 
 
@@ -497,6 +500,17 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_lifetime_value(_fact(spark, root))
 
 
+def predict_customer_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each customer buys nothing in the last quarter of 2025, from what was known before it."""
+    return learn.predict_churn(_fact(spark, root), CHURN_AS_OF)
+
+
+def build_customer_master(spark: SparkSession, root: str) -> DataFrame:
+    """Gold customer master: one record per customer, merged from all its feed rows."""
+    star = _star(spark, root)
+    return star.layers.overwrite(customers.customer_master(star.clean_customers()), "gold", "customer_master")
+
+
 def monitor_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     """Daily volume, repeats and rule failures of the order feed, with alerts."""
     raw = Feeds(spark, root).order_lines

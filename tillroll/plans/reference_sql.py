@@ -163,6 +163,28 @@ DIM_CUSTOMERS_CTE = f"""{CLEAN_CUSTOMERS_CTE},
     SELECT c.country, c.state, c.customer_id, c.phone, c.country_code, coalesce(r.region, 'Other') AS region
     FROM clean_customers c LEFT JOIN regions r ON c.country = r.country AND c.state = r.state)"""
 
+CUSTOMER_MASTER_SQL = f"""WITH {CLEAN_CUSTOMERS_CTE},
+  {REGIONS_CTE},
+  countries(code, name) AS (VALUES
+    ('AE', 'United Arab Emirates'), ('AU', 'Australia'), ('CA', 'Canada'), ('GB', 'United Kingdom'),
+    ('IN', 'India'), ('SG', 'Singapore'), ('US', 'United States')),
+  typed AS (
+    SELECT upper(trim(c.customer_id, ' ')) AS id, nullif(regexp_replace(c.phone, '[^0-9]', '', 'g'), '') AS phone,
+      coalesce(k.name, n.name, nullif(trim(c.country, ' '), '')) AS country, nullif(upper(trim(c.state, ' ')), '') AS state
+    FROM clean_customers c
+    LEFT JOIN countries k ON upper(trim(c.country_code, ' ')) = k.code
+    LEFT JOIN countries n ON upper(trim(c.country, ' ')) = upper(n.name)),
+  ids AS (SELECT id, count(*) AS feed_rows FROM typed GROUP BY id),
+  phones AS (SELECT id, phone FROM typed WHERE phone IS NOT NULL GROUP BY id, phone
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, phone) = 1),
+  lands AS (SELECT id, country FROM typed WHERE country IS NOT NULL GROUP BY id, country
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, country) = 1),
+  states AS (SELECT id, state FROM typed WHERE state IS NOT NULL GROUP BY id, state
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, state) = 1)
+  SELECT id AS customer_id, phone, l.country, s.state, coalesce(r.region, 'Other') AS region, feed_rows
+  FROM ids LEFT JOIN phones USING (id) LEFT JOIN lands l USING (id) LEFT JOIN states s USING (id)
+  LEFT JOIN regions r ON r.country = l.country AND r.state = s.state"""
+
 VIEW_CTE = f"""{FACT_CTE},
   {DIM_DATE_CTE},
   {DIM_PRODUCTS_CTE},
@@ -735,6 +757,7 @@ REFERENCE_SQL: dict[str, str] = {
     "preview_order_lines": PREVIEW_ORDER_LINES_SQL,
     "quarantine_bad_order_lines": QUARANTINE_SQL,
     "build_dim_products": BUILD_DIM_PRODUCTS_SQL,
+    "build_customer_master": CUSTOMER_MASTER_SQL,
     "build_dim_customers": BUILD_DIM_CUSTOMERS_SQL,
     "build_dim_date": BUILD_DIM_DATE_SQL,
     "build_fact_orders": BUILD_FACT_ORDERS_SQL,
