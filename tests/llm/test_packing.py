@@ -1,4 +1,4 @@
-"""Every piece has its own place, and the packing is what best-fit decreasing gives."""
+"""Every piece has its own place, and the packing needs about as few sequences as best-fit decreasing."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tillroll.llm import packing
-from tillroll.llm.packing import WordIds, pack, pack_documents, placements, token_pieces
+from tillroll.llm.packing import FREE, WAITING, WordIds, exchanges, pack, pack_documents, token_pieces
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -45,19 +45,27 @@ def filled(rows, capacity):
     return sorted(gaps)
 
 
-def test_bulk_rounds_equal_best_fit_decreasing():
+def test_one_range_is_packed_as_best_fit_decreasing(spark):
     draw = random.Random(1)
-    for case in range(200):
-        capacity = draw.choice([7, 10, 64])
-        lengths = [draw.randint(1, draw.choice([3, capacity])) for _ in range(draw.randint(0, 120))]
-        rules, rows = placements(Counter(lengths), capacity), []
-        for length, count in Counter(lengths).items():
-            own = rules[rules["length"] == length].sort_values("first")
-            for rank in range(count):
-                r = own[own["first"] <= rank].iloc[-1]
-                turn, within = divmod(rank - r["first"], r["each"])
-                rows.append((r["sequence"] + turn, r["offset"] + within * length, length))
-        assert filled(rows, capacity) == best_fit(lengths, capacity), case
+    for capacity, longest, many in [(7, 7, 50), (64, 64, 300), (64, 5, 300), (10, 10, 1)]:
+        lengths = [draw.randint(1, longest) for _ in range(many)]
+        got = pack(spark.createDataFrame([(n,) for n in lengths], "length long"), capacity).collect()
+        assert Counter(r.length for r in got) == Counter(lengths)
+        assert len(filled([(r.sequence_id, r.offset, r.length) for r in got], capacity)) == len(best_fit(lengths, capacity))
+
+
+def test_many_ranges_need_few_sequences_more(spark):
+    draw = random.Random(2)
+    lengths = [64] * 200 + [33] * 100 + [draw.randint(1, 40) for _ in range(1500)]
+    pieces = spark.createDataFrame([(n,) for n in lengths], "length long")
+    got = pack(pieces, 64, rows_per_task=150).collect()
+    assert Counter(r.length for r in got) == Counter(lengths)
+    assert len(filled([(r.sequence_id, r.offset, r.length) for r in got], 64)) <= 1.02 * len(best_fit(lengths, 64))
+
+
+def test_waiting_pieces_take_gaps_of_the_ranges_before():
+    counts = {(0, FREE): 5, (1, WAITING): 2, (1, FREE): 1, (3, WAITING): 9, (4, FREE): 7}
+    assert exchanges(counts) == [(1, 0, 0, 0, 2), (3, 0, 1, 0, 1), (3, 1, 0, 2, 3)]
 
 
 def test_ids_are_the_tokenizers_own(spark):
@@ -90,7 +98,7 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
 def test_packing_of_many_equal_lengths(spark):
     pieces = spark.range(3000).selectExpr("id doc_id", "case when id % 3 > 0 then 5 else 1 + id % 60 end length").cache()
     got = [(r.sequence_id, r.offset, r.length) for r in pack(pieces, 64).collect()]
-    assert len(got) == 3000 and filled(got, 64) == best_fit([x[2] for x in got], 64)
+    assert len(got) == 3000 and len(filled(got, 64)) == len(best_fit([x[2] for x in got], 64))
 
 
 def test_empty_table(spark):
