@@ -8,12 +8,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.sources import landing
 from tillroll.sources.schemas import ORDER_LINE_COLUMNS
+from tillroll.sources.scratch import checkpoint_dir
 from tillroll.sources.tables import Layers
 
 
@@ -211,3 +213,15 @@ def test_a_refresh_that_fails_while_writing_does_not_leave_half_a_former_state(s
     assert rows_in(layers.read("gold", "half_t")) == [(1,)]
     with pytest.raises(ValueError, match="no earlier state"):
         layers.roll_back("gold", "half_t")
+
+
+def test_merges_leave_no_intermediate_rows_on_disk(spark, layers):
+    """Each merge deletes the rows it stored on the way, so merging again and again does not fill the disk."""
+    kept = lambda: {str(p) for p in Path(checkpoint_dir(spark).removeprefix("file:")).rglob("*") if p.is_file()}
+    rows = spark.range(100).select(F.col("id").cast("string").alias("k"), F.lit("old").alias("v"))
+    layers.merge_by_key(rows, "silver", "merged_often", ["k"])
+    before = kept()
+    for _ in range(2):
+        merged = layers.merge_by_key(rows.filter("k < 50").withColumn("v", F.lit("new")), "silver", "merged_often", ["k"])
+    assert {(r.v, r["count"]) for r in merged.groupBy("v").count().collect()} == {("new", 50), ("old", 50)}
+    assert kept() == before
