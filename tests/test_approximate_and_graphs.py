@@ -13,6 +13,7 @@ from frames import data_dir
 from tillroll.operators import graph
 from tillroll.plans import jobs
 from tillroll.plans.star import StarSchema
+from tillroll.sources.scratch import Scratch
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -189,3 +190,17 @@ def test_kmeans_refills_an_empty_segment(spark):
     feats = spark.createDataFrame(rows, "customer_id string, f1 double, f2 double, f3 double")
     out = learn.kmeans_segments(feats, k=3).collect()
     assert sorted({r.segment for r in out}) == [0, 1, 2]
+
+
+def test_copurchase_rank_needs_no_more_rounds_for_more_products(spark, monkeypatch):
+    """Many baskets like the first ones, with products of their own, take as many rounds as the first ones alone."""
+    stored, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda self, name, df: stored.append(name) or store(self, name, df))
+    rounds = []
+    for copies in (1, 300):
+        stored.clear()
+        baskets = [(f"{i}-{o}", f"{i}-{p}") for i in range(copies) for o, ps in enumerate(("abcd", "ab")) for p in ps]
+        ranked = graph.co_purchase_rank(spark.createDataFrame(baskets, "transaction_id string, product_id string"))
+        assert abs(ranked.agg({"score": "sum"}).first()[0] - 1) < 1e-4
+        rounds.append(sum(name.startswith("scores") for name in stored))
+    assert rounds[0] == rounds[1] > 0
