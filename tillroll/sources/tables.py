@@ -1,10 +1,11 @@
 """Layered table storage: bronze, silver and gold schemas in the session catalog.
 
-A table is a view over one of two copies, stored as Parquet (or another file format passed in) at
-fixed paths under a warehouse root. A refresh writes the copy that nobody reads and then switches the
-view in one step. So readers find either the old or the new state in full, a refresh that fails leaves
-the old one, a refresh may read the table it replaces, and the state before it can be restored. Fixed
-paths make a rerun replace the same files, even in a fresh session whose catalog is empty.
+A table is a view over one of two copies, stored as Parquet (or another file format passed in) under a
+warehouse root. A refresh writes the copy that nobody reads and then switches the view in one step. So
+readers find either the old or the new state in full, a refresh that fails leaves the old one, a refresh
+may read the table it replaces, and the state before it can be restored. The catalog knows each copy's
+folder, and a copy it does not know yet gets a folder of its own. So sessions with separate catalogs can
+share a warehouse root without replacing files that another one is reading.
 
 Merges and backfills change partitions of the current copy in place. They first store their result in
 a scratch table, which cuts the lineage to the files about to be replaced, and delete it afterwards.
@@ -47,6 +48,13 @@ class Layers:
         base = f"{self.warehouse}/{layer}.db"
         return base if name is None else f"{base}/{name}"
 
+    def _folder(self, layer: str, stored: str) -> str:
+        """Where the catalog has a copy's files; a folder of its own for a copy it does not know."""
+        if not self.exists(layer, stored):
+            return f"{self.location(layer, stored)}-{uuid.uuid4().hex[:12]}"
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{stored}").filter("col_name = 'Location'")
+        return details.first()["data_type"]
+
     def setup(self, layers: Sequence[str] = LAYERS) -> DataFrame:
         """Create each layer's schema if missing; return the catalog's list of schemas."""
         for layer in layers:
@@ -120,9 +128,10 @@ class Layers:
 
     def _write_copy(self, df: DataFrame, layer: str, name: str, copy: str, partition_by: Sequence[str] = ()) -> None:
         stored = f"{name}__{copy}"
+        folder = self._folder(layer, stored)
         self.drop(layer, stored)
         rows = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = rows.write.mode("overwrite").format(self.fmt).option("path", self.location(layer, stored))
+        writer = rows.write.mode("overwrite").format(self.fmt).option("path", folder)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{layer}.{stored}")
@@ -212,7 +221,7 @@ class Layers:
             .format(self.fmt)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .save(self.location(layer, copy))
+            .save(self._folder(layer, copy))
         )
         self.spark.sql(f"MSCK REPAIR TABLE {layer}.{copy}")
         self.spark.catalog.refreshTable(f"{layer}.{copy}")
@@ -282,7 +291,7 @@ class Layers:
             .format(self.fmt)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COL)
-            .save(self.location(layer, copy))
+            .save(self._folder(layer, copy))
         )
         scratch.drop("merged")
         self.spark.sql(f"MSCK REPAIR TABLE {layer}.{copy}")
