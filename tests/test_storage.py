@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources import landing
 from tillroll.sources.schemas import ORDER_LINE_COLUMNS
-from tillroll.sources.scratch import checkpoint_dir
+from tillroll.sources.scratch import FREE_SHUFFLES, Scratch, checkpoint_dir
 from tillroll.sources.tables import Layers
 
 
@@ -225,3 +226,20 @@ def test_merges_leave_no_intermediate_rows_on_disk(spark, layers):
         merged = layers.merge_by_key(rows.filter("k < 50").withColumn("v", F.lit("new")), "silver", "merged_often", ["k"])
     assert {(r.v, r["count"]) for r in merged.groupBy("v").count().collect()} == {("new", 50), ("old", 50)}
     assert kept() == before
+
+
+def test_writes_leave_no_shuffle_files_behind(spark, layers):
+    def shuffles() -> set[str]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffles()
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+    layers.overwrite(rows.repartition(3, "k"), "silver", "freed_t", ["v"])
+    layers.replace_partitions(rows.repartition(3, "k"), "silver", "freed_t", ["v"])
+    Scratch(spark).store("rows", rows.repartition(3, "k"))
+    end = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < end:  # files are deleted in the background
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert spark.conf.get(FREE_SHUFFLES, "false") == "false"
