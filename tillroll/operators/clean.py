@@ -139,10 +139,13 @@ def latest_order_lines(raw: DataFrame, with_first_landed: bool = False) -> DataF
 
     With `with_first_landed`, each survivor also carries `first_landed`, the earliest arrival of
     any delivery of its key. Lines without an order id share few keys, so every task reduces its
-    own rows to one per key before the shuffle.
+    own ones to one per key before the shuffle. Other keys seldom repeat: sorting a task's whole
+    input for them would take memory by the size of the input split and remove next to nothing.
     """
-    keyed = raw.withColumn("_seq", line_seq())
-    latest = dedupe(keyed, ["order_id", "_seq"], latest_delivery_first(), pre_shuffle_limit=True)
+    keyed, key, named = raw.withColumn("_seq", line_seq()), ["order_id", "_seq"], F.col("order_id").isNotNull()
+    latest = dedupe(keyed.filter(named), key, latest_delivery_first()).unionByName(
+        dedupe(keyed.filter(~named), key, latest_delivery_first(), pre_shuffle_limit=True)
+    )
     if with_first_landed:
         first = keyed.groupBy(F.col("order_id").alias("_order"), F.col("_seq").alias("_line")).agg(
             F.min("landed_at").alias("first_landed")
