@@ -1,4 +1,4 @@
-"""Order lines delivered more than once: the version that survives.
+"""Order lines delivered more than once: the surviving version, and versions that differ.
 
 The feed rows are made up for the tests.
 """
@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import types as T
 
 from tillroll.operators.clean import latest_order_lines
+from tillroll.operators.profile import conflicting_duplicates
 from tillroll.sources.schemas import ORDER_FEED, ORDER_LINE_COLUMNS
 
 
@@ -37,3 +38,10 @@ def test_lines_with_an_order_id_are_not_sorted_before_they_are_dealt_out(spark):
     kept = latest_order_lines(feed(spark, [("1", "1", "a", 1), ("1", "1", "b", 2)], id_known=True))
     assert [r.product_id for r in kept.collect()] == ["b"]
     assert "WindowGroupLimit" not in plan(kept)
+
+
+def test_only_repeated_keys_have_their_versions_compared(spark):
+    rows = [("1", "1", "a", 1), ("1", "01", "b", 2), (None, None, "c", 1), (None, "x", "c", 1), ("2", "1", "d", 1), ("3", "1", "e", 1), ("3", "1", "e", 2)]
+    found = conflicting_duplicates(feed(spark, rows))
+    assert sorted(map(tuple, found.collect()), key=repr) == [("1", 1, 2, 2, 2), (None, None, 2, 2, 1)]
+    assert "LeftSemi" in plan(found)

@@ -93,9 +93,15 @@ def raw_row() -> Column:
 
 
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
-    """Order line keys delivered in two or more differing versions."""
-    keyed = raw.withColumn("_seq", C.to_int("item_seq")).withColumn("_row", raw_row())
-    agg = keyed.groupBy("order_id", F.col("_seq").alias("item_seq")).agg(
+    """Order line keys delivered in two or more differing versions.
+
+    Whole rows are only compared for keys that occur more than once; these are counted first, without
+    the other columns.
+    """
+    keyed = raw.withColumn("_seq", C.to_int("item_seq"))
+    repeated = keyed.groupBy(F.col("order_id").alias("_order"), F.col("_seq").alias("_line")).agg(_count().alias("_n")).filter("_n > 1")
+    same = F.col("order_id").eqNullSafe(F.col("_order")) & F.col("_seq").eqNullSafe(F.col("_line"))
+    agg = keyed.join(repeated, same, "left_semi").withColumn("_row", raw_row()).groupBy("order_id", F.col("_seq").alias("item_seq")).agg(
         _count().alias("copies"),
         F.countDistinct("_row").alias("versions"),
         F.countDistinct("landing_file").alias("files"),
