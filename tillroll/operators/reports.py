@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import columns as C
 from tillroll.functions.lookups import INR_RATES
 from tillroll.operators.ranking import global_row_number, ordered_lag
+from tillroll.sources.scratch import Scratch
 from tillroll.sources.tables import cut_lineage
 
 
@@ -619,7 +620,8 @@ def customer_lifetime_value(fact: DataFrame, today: dt.date = RFM_REFERENCE_DATE
     with equal recency, frequency and value scores. A cohort without later months takes the retention of
     the one before. Facts dated from `today` on have no influence.
     """
-    known = fact.filter(F.col("transaction_date") < F.lit(today))
+    columns = ["customer_id", "transaction_id", "transaction_date", "net_amount_inr"]
+    known = Scratch(fact.sparkSession).store("known", fact.filter(F.col("transaction_date") < F.lit(today)).select(*columns))
     later = F.months_between(F.lit(today), "cohort_month").cast("int") - 1
     # One row per month, so one task orders them.
     cohorts = monthly_cohort_retention(known).groupBy("cohort_month").agg(
