@@ -7,11 +7,20 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.test_repeated_lines import feed, plan
+from tillroll.operators.clean import latest_order_lines
 from tillroll.operators.merge import order_line_updates
 from tillroll.sources.tables import Layers
 from tillroll.streaming.order_stream import valued_arrivals
 
 
+def test_tasks_that_deduplicate_lines_grow_in_number_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.spread.ROWS_PER_TASK", 10)
+    lines = feed(spark, [(str(i % 150), "1", f"p{i}", 1 + i // 150) for i in range(300)], id_known=True)
+    kept = latest_order_lines(lines)
+    assert {r.product_id for r in kept.collect()} == {f"p{i}" for i in range(150, 300)}
+    assert max(r[0] for r in kept.groupBy(F.spark_partition_id()).agg(F.count("*")).select("count(1)").collect()) < 30
+
+
 def test_batches_are_not_sorted_before_they_are_dealt_out(spark):
     lines = feed(spark, [("1", "1", "a", 1), ("1", "01", "b", 2)], id_known=True)
     for merged, kept in ((order_line_updates(lines), "b"), (valued_arrivals(lines), "a")):

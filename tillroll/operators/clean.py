@@ -154,21 +154,16 @@ def latest_order_lines(raw: DataFrame, with_first_landed: bool = False) -> DataF
     """One raw row per order line key: the latest delivery.
 
     With `with_first_landed`, each survivor also carries `first_landed`, the earliest arrival of
-    any delivery of its key. Lines without an order id share few keys, so every task reduces its
-    own ones to one per key before the shuffle. Other keys seldom repeat: sorting a task's whole
-    input for them would take memory by the size of the input split and remove next to nothing.
+    any delivery of its key.
     """
-    keyed, key, named = raw.withColumn("_seq", line_seq()), ["order_id", "_seq"], F.col("order_id").isNotNull()
-    latest = dedupe(keyed.filter(named), key, latest_delivery_first()).unionByName(
-        dedupe(keyed.filter(~named), key, latest_delivery_first(), pre_shuffle_limit=True)
-    )
+    latest = one_row_per_line(raw, latest_delivery_first())
     if with_first_landed:
-        first = keyed.groupBy(F.col("order_id").alias("_order"), F.col("_seq").alias("_line")).agg(
+        first = raw.groupBy(F.col("order_id").alias("_order"), line_seq().alias("_line")).agg(
             F.min("landed_at").alias("first_landed")
         )
-        same = F.col("order_id").eqNullSafe(F.col("_order")) & F.col("_seq").eqNullSafe(F.col("_line"))
+        same = F.col("order_id").eqNullSafe(F.col("_order")) & line_seq().eqNullSafe(F.col("_line"))
         latest = latest.join(first, same).drop("_order", "_line")
-    return latest.drop("_seq")
+    return latest
 
 
 def clean_order_lines(raw: DataFrame, run_time: Column | None = None) -> DataFrame:
