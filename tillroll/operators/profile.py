@@ -200,17 +200,12 @@ def rule_violations(raw: DataFrame, date_ids: DataFrame, product_ids: DataFrame,
     d = date_ids.select(F.col("date_id").alias("_did")).where(F.col("_did").isNotNull()).distinct().withColumn("_d", F.lit(1))
     p = product_ids.select(F.col("product_id").alias("_pid")).where(F.col("_pid").isNotNull()).distinct().withColumn("_p", F.lit(1))
     c = customer_ids.select(F.col("customer_id").alias("_cid")).where(F.col("_cid").isNotNull()).distinct().withColumn("_c", F.lit(1))
-    joined = (
-        typed.join(d, typed["date_id"] == d["_did"], "left")
-        .join(p, typed["product_id"] == p["_pid"], "left")
-        .join(c, typed["customer_id"] == c["_cid"], "left")
-    )
 
     def bad(name: str) -> Column:
         return F.col(f"raw_{name}").isNotNull() & F.col(name).isNull()
 
     currency = C.normalised_currency("unit_price_currency")
-    checks = {
+    own = {
         "bad_date": bad("dt"),
         "bad_time": bad("order_ts"),
         "bad_quantity": bad("quantity"),
@@ -219,11 +214,20 @@ def rule_violations(raw: DataFrame, date_ids: DataFrame, product_ids: DataFrame,
         "bad_tax": bad("tax_amount"),
         "blank_coupon": F.col("coupon_code") == "",
         "unknown_currency": currency.isNull() | ~currency.isin(list(INR_RATES)),
+    }
+    # Rules on a line's own values are judged before the lookups, so that only their outcomes are shuffled.
+    judged = typed.select("date_id", "product_id", "customer_id", *[F.coalesce(own[r], F.lit(False)).alias(r) for r in own])
+    joined = (
+        judged.join(d, judged["date_id"] == d["_did"], "left")
+        .join(p, judged["product_id"] == p["_pid"], "left")
+        .join(c, judged["customer_id"] == c["_cid"], "left")
+    )
+    checks = {r: F.col(r) for r in own} | {
         "unknown_date": F.col("_d").isNull(),
         "unknown_product": F.col("_p").isNull(),
         "unknown_customer": F.col("_c").isNull(),
     }
-    stats = joined.agg(*[F.count_if(F.coalesce(checks[r], F.lit(False))).alias(r) for r in RULE_ORDER])
+    stats = joined.agg(*[F.count_if(checks[r]).alias(r) for r in RULE_ORDER])
     return _unpivot(stats, "rule", [(r, F.col(r)) for r in RULE_ORDER], "lines")
 
 
