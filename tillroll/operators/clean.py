@@ -144,7 +144,10 @@ def one_row_per_line(raw: DataFrame, prefer: Sequence[Column]) -> DataFrame:
     their number needs.
     """
     keyed, key, named = raw.withColumn("_seq", line_seq()), ["order_id", "_seq"], F.col("order_id").isNotNull()
-    kept = dedupe(spread(keyed.filter(named), raw.count(), *key), key, prefer).unionByName(
+    lines, with_id = raw.agg(F.count(F.lit(1)), F.count("order_id")).first()
+    if lines == with_id:
+        return dedupe(spread(keyed, lines, *key), key, prefer).drop("_seq")
+    kept = dedupe(spread(keyed.filter(named), with_id, *key), key, prefer).unionByName(
         dedupe(keyed.filter(~named), key, prefer, pre_shuffle_limit=True)
     )
     return kept.drop("_seq")
