@@ -243,3 +243,23 @@ def test_writes_leave_no_shuffle_files_behind(spark, layers):
         time.sleep(0.1)
     assert not shuffles() - before
     assert spark.conf.get(FREE_SHUFFLES, "false") == "false"
+
+
+def test_a_merge_rewrites_only_buckets_in_which_a_stored_row_loses(spark, tmp_path):
+    layers, name = Layers(spark, str(tmp_path)), "merged_in_part"
+
+    def merge(*rows):
+        updates = spark.createDataFrame(rows, "id int, part string, age int")
+        out = layers.merge_by_key(updates, "silver", name, ["id", "part"], [F.col("age").asc()], bucket=F.coalesce(F.col("id") / 10, F.lit(-1)))
+        return sorted(map(tuple, out.collect()), key=str)
+
+    def files(bucket):
+        return {p.name for p in tmp_path.glob(f"silver.db/{name}__*/_bucket={bucket}/*.parquet")}
+
+    merge((1, "a", 5), (2, None, 5), (11, "a", 5), (None, None, 5))
+    first, second = files(0), files(1)
+    # A new key, an older row that loses, one that wins, and a key of NULLs that loses.
+    found = merge((3, "a", 9), (2, None, 7), (11, "a", 4), (None, None, 6))
+    assert found == sorted([(1, "a", 5), (2, None, 5), (3, "a", 9), (11, "a", 4), (None, None, 5)], key=str)
+    assert first < files(0) and not second & files(1)
+    assert merge((3, "a", 9), (2, None, 7), (11, "a", 4), (None, None, 6)) == found
